@@ -4,37 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 
 def plain_number_text(x: Column) -> Column:
     """Shortest decimal text that reads back as the same double, without exponent.
 
     Keeps at least one digit after the point: 1.0 gives ``1.0``, 101000 gives
-    ``101000.0`` and 1e8 gives ``100000000.0``. Spark's own double-to-string
-    cast already picks the shortest digits but switches to exponent form
-    beyond 1e7 and below 1e-3; this rewrites that form positionally.
+    ``101000.0`` and 1e8 gives ``100000000.0``. Spark's double-to-string cast
+    already picks the shortest digits, but writes them in exponent form below
+    1e-3 and from 1e7 up; those digits are then re-read as a decimal,
+    which prints positionally, and trailing zeros are trimmed.
     """
     d = x.cast("double")
-    s = d.cast("string")
-    neg = F.startswith(s, F.lit("-"))
-    body = F.when(neg, F.substring(s, 2, 1 << 20)).otherwise(s)
-    has_exp = F.contains(body, F.lit("E"))
-    mantissa = F.substring_index(body, "E", 1)
-    exp = F.substring_index(body, "E", -1).try_cast("int")
-    digits = F.regexp_replace(mantissa, r"\.", "")
-    # Mantissa is d.ddd; the point moves right by exp places.
-    int_len = exp + F.lit(1)
-    positive_exp = F.when(
-        F.length(digits) <= int_len,
-        F.concat(digits, F.repeat(F.lit("0"), int_len - F.length(digits)), F.lit(".0")),
-    ).otherwise(F.concat(F.substring(digits, F.lit(1), int_len), F.lit("."),
-                         F.substring(digits, int_len + F.lit(1), F.lit(1 << 20))))
-    frac = F.regexp_replace(digits, "0+$", "")
-    frac = F.when(frac == "", F.lit("0")).otherwise(frac)
-    negative_exp = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - F.lit(1)), frac)
-    plain = F.when(~has_exp, body).when(exp >= 0, positive_exp).otherwise(negative_exp)
-    signed = F.when(neg, F.concat(F.lit("-"), plain)).otherwise(plain)
-    return F.when(d.isNull(), F.lit(None).cast("string")).when(F.isnan(d), F.lit("NaN")).otherwise(signed)
+    shortest = d.cast("string")
+    # Large values need integer digits, tiny ones fraction digits: up to 17
+    # significant digits fit either way for magnitudes 1e-21 to 1e28.
+    positional = F.when(F.abs(d) >= 1, shortest.try_cast(DecimalType(38, 10)).cast("string")).otherwise(
+        shortest.try_cast(DecimalType(38, 37)).cast("string"))
+    trimmed = F.regexp_replace(positional, r"0+$", "")
+    fixed = F.when(F.endswith(trimmed, F.lit(".")), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
+    in_plain_range = (F.abs(d) >= 1e-3) & (F.abs(d) < 1e7)
+    return (F.when(d.isNull(), F.lit(None).cast("string"))
+             .when(in_plain_range | (d == 0) | F.isnan(d) | positional.isNull(), shortest)
+             .otherwise(fixed))
 
 
 def query_param(path: Column, name: str) -> Column:

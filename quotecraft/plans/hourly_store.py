@@ -2,7 +2,7 @@
 
 The store is Parquet partitioned by ``bucket_day`` (the local date of the
 hour; null-hour buckets sit in the null partition) plus any leading key such
-as the feed ``type``. A merge reads only the partitions the new batch
+as the feed ``type``. A partition holds at most 24 rows per series. A merge reads only the partitions the new batch
 touches, merges key by key keeping the larger price, and rewrites only the
 partitions in which some key is new or changed; every other partition's
 files are left as they were. Merging the same batch twice changes nothing,
@@ -59,7 +59,7 @@ def upsert_hourly(spark: SparkSession, batch_hourly: DataFrame, store: str, keys
     cols = _store_schema_cols(keys)
     batch = batch_hourly.select(*cols).withColumn(DAY_COLUMN, bucket_day())
     if not path_exists(spark, store):
-        replace_partitions(batch.repartition(*parts), store, parts)
+        replace_partitions(batch, store, parts, spread=True)
         return
     stored = spark.read.schema(store_schema(keys)).parquet(store)
     touched = _semi_on(stored, batch.select(*parts).distinct(), parts)
@@ -68,7 +68,7 @@ def upsert_hourly(spark: SparkSession, batch_hourly: DataFrame, store: str, keys
     merged = merged.checkpoint(eager=True)
     changed_parts = merged.where("changed").select(*parts).distinct()
     rewrite = _semi_on(merged, changed_parts, parts).select(*cols, DAY_COLUMN)
-    replace_partitions(rewrite.repartition(*parts), store, parts)
+    replace_partitions(rewrite, store, parts, spread=True)
 
 
 def read_store(spark: SparkSession, store: str, keys: list[str]) -> DataFrame:

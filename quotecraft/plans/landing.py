@@ -110,7 +110,8 @@ def merge_fx_snapshots(spark: SparkSession, batch: DataFrame, target: str) -> No
         latest = landing.latest_per_snapshot(both)
         ensure_checkpoint_dir(spark)
         latest = latest.checkpoint(eager=True)
-    replace_partitions(latest.select(*FX_STORED.fieldNames()), target, ["base", "snapshot"])
+    # One row per snapshot folder, so spreading the folders over all cores is safe.
+    replace_partitions(latest.select(*FX_STORED.fieldNames()), target, ["base", "snapshot"], spread=True)
 
 
 def read_fx_snapshots(spark: SparkSession, target: str) -> DataFrame:

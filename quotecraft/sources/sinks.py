@@ -21,8 +21,18 @@ def replace_table(df: DataFrame, target: str, order_by: list | None = None) -> N
     out.write.mode("overwrite").parquet(target)
 
 
-def replace_partitions(df: DataFrame, target: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; all others are kept."""
+def replace_partitions(df: DataFrame, target: str, partition_by: list[str], spread: bool = False) -> None:
+    """Replace only the partitions present in ``df``; all others are kept.
+
+    With ``spread`` the rows are first hashed on the partition columns into
+    a fixed multiple of the cluster's cores, so each folder is written by one
+    task and many small folders are written in parallel (adaptive coalescing
+    would otherwise pack them into one task). Use it only when every
+    partition is small, since one partition then lands in one task.
+    """
+    if spread:
+        parts = max(df.sparkSession.sparkContext.defaultParallelism * 4, 8)
+        df = df.repartition(parts, *partition_by)
     (df.write.partitionBy(*partition_by)
        .option("partitionOverwriteMode", "dynamic")
        .mode("overwrite")
