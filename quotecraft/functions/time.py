@@ -33,8 +33,18 @@ def ntz_from_micros(micros: Column) -> Column:
 
 
 def micros_of_ntz(wall: Column) -> Column:
-    """Clock reading of a wall time as microseconds since 1970-01-01 00:00."""
-    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), wall)
+    """Clock reading of a wall time as microseconds since 1970-01-01 00:00.
+
+    Built from the wall time's own date and clock fields: differencing two
+    wall times would cast them to instants through the session zone, which
+    moves readings that fall in that zone's daylight-saving gap.
+    """
+    days = F.unix_date(wall.cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), wall)  # decimal(8,6): seconds with fraction
+    return (days * F.lit(MICROS_PER_DAY)
+            + F.hour(wall).cast("long") * F.lit(MICROS_PER_HOUR)
+            + F.minute(wall).cast("long") * F.lit(60 * MICROS_PER_SECOND)
+            + (seconds * F.lit(MICROS_PER_SECOND)).cast("long"))
 
 
 def epoch_to_instant(seconds: Column) -> Column:
@@ -91,6 +101,28 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def utc_key(instant: Column) -> Column:
+    """An instant's UTC date and time written ``yyyy-MM-dd_HH-mm-ss`` (no colons).
+
+    Composed from the date and the seconds of the day, so no session-zone
+    rule can move it.
+    """
+    m = F.unix_micros(instant)
+    day = F.date_from_unix_date(F.floor(m / F.lit(MICROS_PER_DAY)).cast("int"))
+    secs = (F.pmod(m, F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_SECOND)).cast("long")
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit("_"), two(F.floor(secs / 3600)), F.lit("-"),
+                    two(F.floor(F.pmod(secs, F.lit(3600)) / 60)), F.lit("-"), two(F.pmod(secs, F.lit(60))))
+
+
+def whole_hours_between(later: Column, earlier: Column) -> Column:
+    """Whole hours from wall time ``earlier`` to wall time ``later`` (floored)."""
+    return F.floor((micros_of_ntz(later) - micros_of_ntz(earlier)) / F.lit(MICROS_PER_HOUR)).cast("long")
+
+
 def utc_wall(instant: Column) -> Column:
     """An instant as UTC wall time without a zone."""
     return ntz_from_micros(F.unix_micros(instant))

@@ -8,12 +8,13 @@ stored rows.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecraft.functions.time import LOCAL_ZONE, epoch_micros, from_local, ntz_literal
+from quotecraft.functions.time import LOCAL_ZONE, ntz_literal, whole_hours_between
 from quotecraft.operators import asof, quality
 from quotecraft.operators.hourly import FEED_KEYS, SERIES_KEYS, order_by_hour, with_hour
 from quotecraft.operators.staging import stage_btc, stage_gold, union_prices
@@ -85,14 +86,17 @@ def price_as_of(spark: SparkSession, root: str, at: datetime = LOOKUP_TIME, zone
     of slack for zone rules) so Parquet row groups wholly after it are skipped.
     """
     raw = _gold(spark, root)
-    bound_instant = from_local(ntz_literal(at), zone)
-    slack = 26 * 3600 * 1_000_000
-    raw = raw.where(epoch_micros(F.col("timestamp")) < F.unix_micros(bound_instant) + F.lit(slack))
+    # Quotes after the end of ``at``'s hour cannot fall in a bucket at or before it.
+    # The bound is a plain literal on the stored epoch column, so Parquet skips
+    # row groups beyond it; a day of slack covers any zone rule.
+    end_of_hour = (at.replace(minute=0, second=0, microsecond=0) + timedelta(hours=1)).replace(tzinfo=ZoneInfo(zone))
+    bound = int(end_of_hour.timestamp()) + 86_400
+    raw = raw.where(F.col("timestamp") < F.lit(bound))
     staged = with_hour(stage_gold(raw, zone))
     hourly = staged.groupBy(*SERIES_KEYS, "rounded_timestamp").agg(F.max("price").alias("price"))
     found = asof.price_as_of(hourly, SERIES_KEYS, at)
-    age = F.timestamp_diff("HOUR", F.col("rounded_timestamp"), ntz_literal(at))
-    return found.select(*SERIES_KEYS, "rounded_timestamp", "price", age.cast("long").alias("age_hours"))
+    age = whole_hours_between(ntz_literal(at), F.col("rounded_timestamp"))
+    return found.select(*SERIES_KEYS, "rounded_timestamp", "price", age.alias("age_hours"))
 
 
 def latest_hourly_price(spark: SparkSession, root: str) -> DataFrame:

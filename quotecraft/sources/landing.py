@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotecraft import schemas
 from quotecraft.functions.text import query_param
-from quotecraft.functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_micros, utc_wall
+from quotecraft.functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_micros, utc_key
 
 # Text a vendor puts in a 403 body when the monthly request quota is used up.
 QUOTA_TEXT = "Monthly API quota exceeded"
@@ -154,7 +154,7 @@ def fx_snapshot_candidates(landed: DataFrame) -> DataFrame:
             .select(
                 "response_id",
                 q.getField("base").alias("base"),
-                F.date_format(utc_wall(second), "yyyy-MM-dd_HH-mm-ss").alias("snapshot"),
+                utc_key(second).alias("snapshot"),
                 q.getField("timestamp").alias("timestamp"),
                 q.getField("rates").alias("rates"),
                 second.alias("create_at_bi"))

@@ -17,6 +17,8 @@ from quotecraft.functions.time import (
     hour_of,
     open_anchor,
     to_local,
+    utc_key,
+    whole_hours_between,
 )
 
 UTC = timezone.utc
@@ -102,3 +104,14 @@ def test_query_param(spark):
     rows = [("/coin/price?fsym=BTC&tsyms=USD,THB",), ("/coin/price?tsyms=USD&fsym=aaa",), ("/coin/price",),
             ("/coin/price?fsym=&x=1",)]
     assert _one(spark, query_param(F.col("p"), "fsym"), rows, "p string") == ["BTC", "aaa", None, ""]
+
+
+def test_wall_times_in_the_session_zone_gap_are_kept(spark):
+    # 02:30 on 2026-03-08 does not exist in New York (the session zone of the tests);
+    # as a Bangkok or UTC wall time it must be kept as it is.
+    df = spark.sql("SELECT TIMESTAMP_NTZ'2026-03-08 02:30:05.25' AS w, TIMESTAMP_NTZ'2026-03-08 12:00:00' AS a")
+    row = df.select(floor_hour(F.col("w")).alias("f"), hour_of(F.col("w")).alias("h"),
+                    whole_hours_between(F.col("a"), F.col("w")).alias("n")).first()
+    assert (row.f, row.h, row.n) == (datetime(2026, 3, 8, 2, 0), 2, 9)
+    key = spark.createDataFrame([(1772937005,)], "e long").select(utc_key(F.timestamp_seconds("e"))).first()[0]
+    assert key == "2026-03-08_02-30-05"
