@@ -1,12 +1,15 @@
 """As-of lookups and change snapshots over hourly buckets, for any number of series.
 
-All lookups are aggregates or one window over the hourly relation, keyed by
-series. A series has at most one bucket per hour (8,784 a year), so a busy
-series cannot skew them, and none of them sorts the whole table globally.
-
-``max(struct(hour, price))`` picks the latest hour and, within it, the largest
-non-null price, because a struct compares field by field and a null sorts
-first; that lets one partial aggregate replace a sort-and-limit per series.
+All lookups run over the hourly relation, which holds at most one bucket per
+key and hour (8,784 a year), so a busy series cannot skew them. Each lookup
+is ``max`` / ``max_by`` keyed by series: fixed-width partial hash aggregates
+that combine map-side, where a sort-and-limit per series would sort. The one
+window (previous bucket) shares its hash partitioning with the aggregate
+that follows it, so a snapshot costs a single shuffle of the hourly rows.
+
+``max_by(price, hour)`` keeps a null price when the latest hour had only
+null quotes, and ignores rows whose ordering value is null, which is how an
+``at or before`` condition is applied inside the aggregate.
 """
 
 from __future__ import annotations
@@ -22,53 +25,44 @@ from quotecraft.functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND, micros
 TS = "rounded_timestamp"
 
 
-def _point(ts: Column, price: Column) -> Column:
-    return F.struct(ts.alias("ts"), price.alias("price"))
-
-
-def latest_price(buckets: DataFrame, keys: list[str]) -> DataFrame:
+def latest_price(hourly: DataFrame, keys: list[str]) -> DataFrame:
     """The latest bucket of every key and its price (top-1 by hour, descending).
 
-    ``buckets`` may be the hourly relation or staged rows with a
-    ``rounded_timestamp``: the latest hour's maximum comes out either way.
-    Buckets with a null hour are ignored.
+    ``hourly`` has one row per key and hour; buckets with a null hour are ignored.
     """
-    latest = F.max(_point(F.col(TS), F.col("price")))
-    return (buckets.where(F.col(TS).isNotNull())
-            .groupBy(*keys).agg(latest.alias("p"))
-            .select(*keys, F.col("p.ts").alias(TS), F.col("p.price").alias("price")))
+    ts = F.col(TS)
+    return (hourly.where(ts.isNotNull())
+            .groupBy(*keys).agg(F.max(ts).alias(TS), F.max_by("price", ts).alias("price")))
 
 
-def price_as_of(buckets: DataFrame, keys: list[str], anchor: datetime) -> DataFrame:
+def price_as_of(hourly: DataFrame, keys: list[str], anchor: datetime) -> DataFrame:
     """Backward as-of lookup: the latest bucket at or before ``anchor``, however old.
 
     Keys whose first bucket is after the anchor give no row.
     """
-    at = ntz_literal(anchor)
-    hit = F.max(F.when(F.col(TS) <= at, _point(F.col(TS), F.col("price"))))
-    return (buckets.where(F.col(TS).isNotNull() & (F.col(TS) <= at))
-            .groupBy(*keys).agg(hit.alias("p"))
-            .where(F.col("p").isNotNull())
-            .select(*keys, F.col("p.ts").alias(TS), F.col("p.price").alias("price")))
+    ts = F.col(TS)
+    return (hourly.where(ts.isNotNull() & (ts <= ntz_literal(anchor)))
+            .groupBy(*keys).agg(F.max(ts).alias(TS), F.max_by("price", ts).alias("price")))
 
 
 def with_previous(hourly: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``prev``: the latest bucket strictly before each bucket of its key.
+    """Add ``prev_ts`` and ``prev_price``: the latest bucket strictly before each bucket of its key.
 
     One window partitioned by key; gaps are allowed, so the previous bucket
     may be many hours back.
     """
     w = Window.partitionBy(*keys).orderBy(TS)
     return (hourly.where(F.col(TS).isNotNull())
-            .withColumn("prev", F.lag(_point(F.col(TS), F.col("price"))).over(w)))
+            .withColumn("prev_ts", F.lag(TS).over(w))
+            .withColumn("prev_price", F.lag("price").over(w)))
 
 
 def previous_price(hourly: DataFrame, keys: list[str]) -> DataFrame:
     """For each key, the bucket just before its latest one (``prev_ts``, ``prev_price``)."""
-    cur = F.max(F.struct(F.col(TS).alias("ts"), F.col("prev")))
-    return (with_previous(hourly, keys).groupBy(*keys).agg(cur.alias("c"))
-            .where(F.col("c.prev").isNotNull())
-            .select(*keys, F.col("c.prev.ts").alias("prev_ts"), F.col("c.prev.price").alias("prev_price")))
+    ts = F.col(TS)
+    return (with_previous(hourly, keys).groupBy(*keys)
+            .agg(F.max_by("prev_ts", ts).alias("prev_ts"), F.max_by("prev_price", ts).alias("prev_price"))
+            .where(F.col("prev_ts").isNotNull()))
 
 
 def change_snapshot(hourly: DataFrame, keys: list[str], anchor: datetime, prefix: str,
@@ -84,28 +78,29 @@ def change_snapshot(hourly: DataFrame, keys: list[str], anchor: datetime, prefix
     the keys, then ``<prefix>_time, <prefix>_price, <prefix>_price_timestamp,
     current_price, current_price_timestamp, prev_hr_price,
     prev_hr_price_timestamp, one-day-change, one-hr-change`` and four colours.
-
-    The window and the aggregate share one hash partitioning on the keys, so
-    the plan has a single shuffle.
     """
     at = ntz_literal(anchor)
-    ts, price = F.col(TS), F.col("price")
-    points = with_previous(hourly, keys)
-    snap = points.groupBy(*keys).agg(
-        F.max(F.struct(ts.alias("ts"), price.alias("price"), F.col("prev"))).alias("cur"),
-        F.max(F.when(ts <= at, _point(ts, price))).alias("base"),
-    ).where(F.col("base.ts").isNotNull() & F.col("cur.prev.ts").isNotNull())
-    day = pct_change(F.col("cur.price"), F.col("base.price"), precision, on_error)
-    hour = pct_change(F.col("cur.price"), F.col("cur.prev.price"), precision, on_error)
+    ts = F.col(TS)
+    base_ts = F.when(ts <= at, ts)
+    snap = with_previous(hourly, keys).groupBy(*keys).agg(
+        F.max(ts).alias("cur_ts"),
+        F.max_by("price", ts).alias("cur_price"),
+        F.max_by("prev_ts", ts).alias("prev_ts"),
+        F.max_by("prev_price", ts).alias("prev_price"),
+        F.max(base_ts).alias("base_ts"),
+        F.max_by("price", base_ts).alias("base_price"),
+    ).where(F.col("base_ts").isNotNull() & F.col("prev_ts").isNotNull())
+    day = pct_change(F.col("cur_price"), F.col("base_price"), precision, on_error)
+    hour = pct_change(F.col("cur_price"), F.col("prev_price"), precision, on_error)
     return snap.select(
         *keys,
         at.alias(f"{prefix}_time"),
-        F.col("base.price").alias(f"{prefix}_price"),
-        F.col("base.ts").alias(f"{prefix}_price_timestamp"),
-        F.col("cur.price").alias("current_price"),
-        F.col("cur.ts").alias("current_price_timestamp"),
-        F.col("cur.prev.price").alias("prev_hr_price"),
-        F.col("cur.prev.ts").alias("prev_hr_price_timestamp"),
+        F.col("base_price").alias(f"{prefix}_price"),
+        F.col("base_ts").alias(f"{prefix}_price_timestamp"),
+        F.col("cur_price").alias("current_price"),
+        F.col("cur_ts").alias("current_price_timestamp"),
+        F.col("prev_price").alias("prev_hr_price"),
+        F.col("prev_ts").alias("prev_hr_price_timestamp"),
         day.alias("one-day-change"),
         hour.alias("one-hr-change"),
     ).select("*", *trend_colors(F.col("`one-day-change`"), "day"), *trend_colors(F.col("`one-hr-change`"), "hr"))
@@ -122,12 +117,12 @@ def combine_points(anchor_points: DataFrame, current: DataFrame, previous: DataF
 
 def hourly_changes(hourly: DataFrame, keys: list[str], precision: int = 5, on_error: str = "null") -> DataFrame:
     """Percent change of every bucket against the previous existing bucket of its key."""
-    change = pct_change(F.col("price"), F.col("prev.price"), precision, on_error)
+    change = pct_change(F.col("price"), F.col("prev_price"), precision, on_error)
     return (with_previous(hourly, keys)
-            .where(F.col("prev").isNotNull())
+            .where(F.col("prev_ts").isNotNull())
             .select(*keys, TS, "price",
-                    F.col("prev.ts").alias("prev_rounded_timestamp"),
-                    F.col("prev.price").alias("prev_price"),
+                    F.col("prev_ts").alias("prev_rounded_timestamp"),
+                    F.col("prev_price"),
                     change.alias("hr_change"))
             .select("*", *trend_colors(F.col("hr_change"), "hr")))
 
@@ -139,11 +134,11 @@ def hour_gaps(hourly: DataFrame, keys: list[str]) -> DataFrame:
     a two-hour step gives 1; time before the first or after the last bucket
     is not a gap.
     """
-    step = micros_of_ntz(F.col(TS)) - micros_of_ntz(F.col("prev.ts"))
+    step = micros_of_ntz(F.col(TS)) - micros_of_ntz(F.col("prev_ts"))
     return (with_previous(hourly.select(*keys, TS, F.lit(None).cast("double").alias("price")), keys)
-            .where(F.col("prev").isNotNull() & (step > F.lit(MICROS_PER_HOUR)))
+            .where(F.col("prev_ts").isNotNull() & (step > F.lit(MICROS_PER_HOUR)))
             .select(*keys,
-                    F.col("prev.ts").alias("gap_start"),
+                    F.col("prev_ts").alias("gap_start"),
                     F.col(TS).alias("gap_end"),
                     (F.floor(step / F.lit(MICROS_PER_HOUR)) - F.lit(1)).cast("long").alias("missing_hours")))
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from quotecraft.functions.time import LOCAL_ZONE, ntz_literal, whole_hours_between
 from quotecraft.operators import asof, quality
-from quotecraft.operators.hourly import FEED_KEYS, SERIES_KEYS, order_by_hour, with_hour
-from quotecraft.operators.staging import stage_btc, stage_gold, union_prices
+from quotecraft.operators.hourly import FEED_KEYS, SERIES_KEYS, hourly_max, order_by_hour
+from quotecraft.operators.staging import stage_btc, stage_gold
 from quotecraft.plans import marts
 from quotecraft.plans.marts import RUN_CLOCK
 from quotecraft.sources.sinks import materialize
@@ -92,8 +92,7 @@ def price_as_of(spark: SparkSession, root: str, at: datetime = LOOKUP_TIME, zone
     end_of_hour = (at.replace(minute=0, second=0, microsecond=0) + timedelta(hours=1)).replace(tzinfo=ZoneInfo(zone))
     bound = int(end_of_hour.timestamp()) + 86_400
     raw = raw.where(F.col("timestamp") < F.lit(bound))
-    staged = with_hour(stage_gold(raw, zone))
-    hourly = staged.groupBy(*SERIES_KEYS, "rounded_timestamp").agg(F.max("price").alias("price"))
+    hourly = hourly_max(stage_gold(raw, zone), SERIES_KEYS, keep_null_hour=False)
     found = asof.price_as_of(hourly, SERIES_KEYS, at)
     age = whole_hours_between(ntz_literal(at), F.col("rounded_timestamp"))
     return found.select(*SERIES_KEYS, "rounded_timestamp", "price", age.alias("age_hours"))
@@ -102,11 +101,12 @@ def price_as_of(spark: SparkSession, root: str, at: datetime = LOOKUP_TIME, zone
 def latest_hourly_price(spark: SparkSession, root: str) -> DataFrame:
     """The latest hourly bucket and its maximum price for every gold and coin series.
 
-    One partial aggregate straight over the staged rows: the latest hour's
-    maximum is ``max(struct(hour, price))``, so no hourly table is needed.
+    Two partial hash aggregates: raw quotes to hourly maxima (combined
+    map-side, so a hot series ships one row per task and hour), then the
+    latest bucket per series.
     """
-    staged = with_hour(union_prices(stage_gold(_gold(spark, root)), stage_btc(_coin(spark, root))))
-    return asof.latest_price(staged, FEED_KEYS).select(*FEED_KEYS, "rounded_timestamp", "price")
+    hourly = marts.feed_hourly(_gold(spark, root), _coin(spark, root))
+    return asof.latest_price(hourly, FEED_KEYS).select(*FEED_KEYS, "rounded_timestamp", "price")
 
 
 def hourly_changes(spark: SparkSession, root: str) -> DataFrame:
