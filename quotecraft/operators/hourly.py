@@ -36,8 +36,13 @@ def hourly_max(staged: DataFrame, keys: list[str] = SERIES_KEYS, ts: str = "time
 
 
 def order_by_hour(hourly: DataFrame, ts: str = "rounded_timestamp") -> list[Column]:
-    """Sort order of a stored hourly mart: ascending hour, nulls last."""
-    return [F.asc_nulls_last(ts)]
+    """Sort order of a stored hourly mart: ascending hour, nulls last.
+
+    The remaining key columns break ties, so range partitioning can split one
+    hour held by many series across tasks instead of sending it to one.
+    """
+    ties = [c for c in ("type", "series", "currency", "unit") if c in hourly.columns]
+    return [F.asc_nulls_last(ts), *[F.asc_nulls_last(c) for c in ties]]
 
 
 def merge_hourly_max(stored: DataFrame, batch: DataFrame, keys: list[str] = SERIES_KEYS) -> DataFrame:
