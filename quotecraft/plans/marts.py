@@ -7,8 +7,8 @@
 * ``gold_price_day_and_hr_change``: current gold price against the 03:00
   local close and against the previous bucket.
 
-The reference-style marts are keyed by series, so one definition serves any
-number of coins, metals, venues and currencies.
+Every mart is keyed by series, so one definition serves any number of coins,
+metals, venues and currencies.
 """
 
 from __future__ import annotations

@@ -3,7 +3,7 @@
 The export manifest and the alert allow-list are small run-time control
 lists (one row per requested export), not data; they are read at run time.
 Each export is one distributed write of a stored mart, so no table passes
-through the driver.
+through the Spark driver.
 """
 
 from __future__ import annotations

@@ -13,7 +13,7 @@ import pytest
 from compare import diff, duck_rows, spark_rows
 from quotecraft.plans import build, landing, monitoring, publish, schedule, transform
 from quotecraft.plans.hourly_store import read_store, upsert_gold_hourly
-from quotecraft.plans.reference_sql import available, load
+from quotecraft.plans.sql_statements import available, load
 from quotecraft.streaming import jobs as streams
 
 JOBS = {
@@ -60,7 +60,7 @@ FOLDERS = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", available())
-def test_job_matches_reference_sql(spark, tables, name, folder):
+def test_job_matches_its_sql_statement(spark, tables, name, folder):
     root = os.path.join(tables, folder)
     job = JOBS[name]
     got = job(spark, root)
