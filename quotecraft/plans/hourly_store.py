@@ -20,9 +20,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, T
 from quotecraft.functions.time import LOCAL_ZONE, MICROS_PER_DAY, micros_of_ntz
 from quotecraft.operators.hourly import SERIES_KEYS, hourly_max, merge_hourly_max
 from quotecraft.operators.staging import stage_gold
-from quotecraft.plans.landing import path_exists
 from quotecraft.sources.sinks import replace_partitions
-from quotecraft.sources.tables import ensure_checkpoint_dir
+from quotecraft.sources.tables import ensure_checkpoint_dir, table_exists
 
 DAY_COLUMN = "bucket_day"
 
@@ -58,7 +57,7 @@ def upsert_hourly(spark: SparkSession, batch_hourly: DataFrame, store: str, keys
     parts = [*(partition_keys or []), DAY_COLUMN]
     cols = _store_schema_cols(keys)
     batch = batch_hourly.select(*cols).withColumn(DAY_COLUMN, bucket_day())
-    if not path_exists(spark, store):
+    if not table_exists(spark, store, store_schema(keys)):
         replace_partitions(batch, store, parts, spread=True)
         return
     stored = spark.read.schema(store_schema(keys)).parquet(store)

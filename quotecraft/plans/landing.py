@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from quotecraft import schemas
 from quotecraft.sources import landing
 from quotecraft.sources.sinks import append_raw, replace_partitions
-from quotecraft.sources.tables import ensure_checkpoint_dir, file_provenance, new_run_dir, scan_table
+from quotecraft.sources.tables import ensure_checkpoint_dir, file_provenance, new_run_dir, scan_table, table_exists
 
 # Stored FX snapshot rows keep the landing id so a later batch can tell which
 # response of a key is the newest.
@@ -88,12 +88,6 @@ def ingest_gold_responses(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_GOLD).parquet(f"{out}/raw_gold")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def merge_fx_snapshots(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """Write FX snapshot candidates into a snapshot store partitioned by base and key.
 
@@ -103,7 +97,7 @@ def merge_fx_snapshots(spark: SparkSession, batch: DataFrame, target: str) -> No
     checkpointed first, because the write replaces folders the merge reads.
     """
     latest = landing.latest_per_snapshot(batch)
-    if path_exists(spark, target):
+    if table_exists(spark, target, FX_STORED):
         stored = spark.read.schema(FX_STORED).parquet(target)
         touched = stored.join(latest.select("base", "snapshot"), ["base", "snapshot"], "left_semi")
         both = latest.select(*FX_STORED.fieldNames()).unionByName(touched.select(*FX_STORED.fieldNames()))

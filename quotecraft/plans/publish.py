@@ -66,7 +66,7 @@ def export_market_tables(spark: SparkSession, root: str, as_of: datetime = RUN_C
     raw_gold, raw_coin = scan_table(spark, root, "raw_gold"), scan_table(spark, root, "raw_coin")
     run = new_run_dir(spark, "export")
     built = rebuild_marts(spark, raw_gold, raw_coin, f"{run}/marts", as_of)
-    manifest = spark.read.parquet(f"{root.rstrip('/')}/export_manifest.parquet")
+    manifest = scan_table(spark, root, "export_manifest")
     return export_tables(spark, manifest, built, f"{run}/sheets")
 
 
@@ -141,6 +141,6 @@ def send_price_alerts(spark: SparkSession, root: str, as_of: datetime = RUN_CLOC
     for name, snap in snaps.items():
         one = alert_rows(snap, name)
         rows = one if rows is None else rows.unionByName(one)
-    manifest = spark.read.parquet(f"{root.rstrip('/')}/export_manifest.parquet")
-    allow = spark.read.parquet(f"{root.rstrip('/')}/alert_allow_list.parquet")
+    manifest = scan_table(spark, root, "export_manifest")
+    allow = scan_table(spark, root, "alert_allow_list")
     return route_alerts(rows, alerting_tables(manifest, allow))

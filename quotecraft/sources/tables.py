@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,15 +62,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
+    ctx_dir = spark.sparkContext.getCheckpointDir()
+    if ctx_dir:
         # The context appends a random sub-folder; its parent is the named folder.
-        return os.path.dirname(jdir.get().rstrip("/"))
+        return os.path.dirname(ctx_dir.rstrip("/"))
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
     path = tempfile.mkdtemp(prefix="quotecraft-")
-    spark.conf.set("spark.checkpoint.dir", path)
+    # Later calls find it through the context's checkpoint folder.
     spark.sparkContext.setCheckpointDir(path)
     return path
 
@@ -77,11 +78,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
     root = checkpoint_root(spark)
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
+def table_exists(spark: SparkSession, path: str, schema: StructType) -> bool:
+    """Whether a Parquet table exists at ``path`` (read with a known schema, no inference)."""
+    try:
+        spark.read.schema(schema).parquet(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run's outputs, under the shared working folder."""
     return os.path.join(checkpoint_root(spark), "runs", f"{label}-{uuid.uuid4().hex[:12]}")
