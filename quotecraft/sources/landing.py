@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from quotecraft import schemas
 from quotecraft.functions.text import query_param
@@ -57,6 +58,23 @@ def quarantined_responses(landed: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def member(body: Column, parsed: Column, name: str, kind) -> Column:
+    """Member ``name`` of a decoded body, null when its JSON value has the wrong kind.
+
+    ``from_json`` already nulls numbers that do not fit; for text members it
+    would keep a number or an object as its JSON text, so those are only kept
+    when the member's value is written as a JSON string.
+    """
+    value = parsed.getField(name)
+    if isinstance(kind, StringType):
+        return F.when(body.rlike(rf'"{name}"\s*:\s*"'), value)
+    return value
+
+
+def _gold_fields(body: Column, parsed: Column) -> list[Column]:
+    return [member(body, parsed, n, t).alias(n) for n, t in schemas.GOLD_QUOTE_FIELDS]
+
+
 def _ok(landed: DataFrame, source: str) -> DataFrame:
     return landed.where((F.col("source") == source) & (F.col("status") < 400))
 
@@ -87,8 +105,7 @@ def decode_gold_quotes(landed: DataFrame) -> DataFrame:
     object nulls them all.
     """
     q = F.from_json(F.col("body"), schemas.GOLD_QUOTE)
-    return _ok(landed, "gold").select(
-        "response_id", *[q.getField(c).alias(c) for c in schemas.GOLD_QUOTE_COLUMNS])
+    return _ok(landed, "gold").select("response_id", *_gold_fields(F.col("body"), q))
 
 
 def decode_fx_rates(landed: DataFrame) -> DataFrame:
@@ -97,7 +114,7 @@ def decode_fx_rates(landed: DataFrame) -> DataFrame:
     return _ok(landed, "fx").select(
         "response_id",
         q.getField("timestamp").alias("timestamp"),
-        q.getField("base").alias("base"),
+        member(F.col("body"), q, "base", StringType()).alias("base"),
         q.getField("rates").alias("rates"),
         F.size(q.getField("rates")).alias("n_rates"),
     ).withColumn("n_rates", F.when(F.col("rates").isNotNull(), F.col("n_rates")))
@@ -137,7 +154,7 @@ def gold_raw_rows(landed: DataFrame) -> DataFrame:
     """Raw gold rows (23 quote fields and ``create_at_bi``) from loadable gold responses."""
     q = F.from_json(F.col("body"), schemas.GOLD_QUOTE)
     return _loadable(landed, "gold").select(
-        *[q.getField(c).alias(c) for c in schemas.GOLD_QUOTE_COLUMNS],
+        *_gold_fields(F.col("body"), q),
         scheduled_run_stamp(F.col("fetched_at")).alias("create_at_bi"),
     )
 
@@ -153,7 +170,7 @@ def fx_snapshot_candidates(landed: DataFrame) -> DataFrame:
     return (_loadable(landed, "fx")
             .select(
                 "response_id",
-                q.getField("base").alias("base"),
+                member(F.col("body"), q, "base", StringType()).alias("base"),
                 utc_key(second).alias("snapshot"),
                 q.getField("timestamp").alias("timestamp"),
                 q.getField("rates").alias("rates"),

@@ -30,6 +30,7 @@ ROWS = [
     (13, "fx", "/fx/latest?base=EUR", 200, '{"timestamp":1769403601,"base":"EUR","rates":{"USD":1.5}}', T),
     (14, "fx", "/fx/latest?base=USD", 200, '{"disclaimer":"x","base":"USD","rates":{"EUR":0.9}', T),
     (15, "gold", "/metal/XAU/USD?venue=HUBX", 403, '{"error":"monthly api quota exceeded"}', T),
+    (16, "gold", "/metal/XAU/USD?venue=HUBX", 200, '{"symbol":123,"metal":{"a":"b"},"currency": "USD","price":1}', T),
 ]
 
 
@@ -55,7 +56,8 @@ def test_decode_coin_is_case_sensitive(spark):
 
 def test_decode_gold_nulls_only_bad_fields(spark):
     got = {r.response_id: r for r in landing.decode_gold_quotes(landed(spark)).collect()}
-    assert set(got) == {5, 6, 7, 11}
+    assert set(got) == {5, 6, 7, 11, 16}
+    assert (got[16].symbol, got[16].metal, got[16].currency, got[16].price) == (None, None, "USD", 1.0)
     assert (got[5].price, got[5].timestamp, got[5].symbol, got[5].ch, got[5].bid) == (5050.0, 1769403900, "HUBX:XAUUSD", 1.5, None)
     assert got[6].price is None and got[11].symbol is None
     assert (got[7].price, got[7].timestamp, got[7].symbol) == (None, None, "X")
@@ -77,7 +79,7 @@ def test_ingest_appends_without_dedup_and_stamps(spark, scratch_dir):
     assert {r.create_at_bi.astimezone(UTC) for r in rows} == {datetime(2026, 1, 26, 10, 5, 13, tzinfo=UTC)}
     ingest(df, "gold", f"{scratch_dir}/raw_gold", f"{scratch_dir}/qg")
     gold = spark.read.schema(schemas.RAW_GOLD).parquet(f"{scratch_dir}/raw_gold").collect()
-    assert len(gold) == 2
+    assert len(gold) == 3
     # Fetched 10:05:13: the scheduled run was 10:05, stamped with the interval start 09:05.
     assert {r.create_at_bi.astimezone(UTC) for r in gold} == {datetime(2026, 1, 26, 9, 5, tzinfo=UTC)}
 
