@@ -86,11 +86,6 @@ def local_hour_of_instant(instant: Column, zone: str = LOCAL_ZONE) -> Column:
     return ntz_from_micros(floor_micros(local_micros(instant, zone), MICROS_PER_HOUR))
 
 
-def local_hour_of_epoch(seconds: Column, zone: str = LOCAL_ZONE) -> Column:
-    """Local hour bucket of epoch seconds, floored, as wall time."""
-    return local_hour_of_instant(epoch_to_instant(seconds), zone)
-
-
 def hour_of(wall: Column) -> Column:
     """Hour of day (0-23) of a wall time."""
     return (F.pmod(micros_of_ntz(wall), F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_HOUR)).cast("int")
@@ -199,7 +194,3 @@ def instant_literal(as_of: datetime) -> Column:
 def instant_micros(as_of: datetime) -> int:
     utc = as_utc(as_of)
     return int((utc - datetime(1970, 1, 1, tzinfo=timezone.utc)) / timedelta(microseconds=1))
-
-
-def wall_micros(wall: datetime) -> int:
-    return int((wall - datetime(1970, 1, 1)) / timedelta(microseconds=1))

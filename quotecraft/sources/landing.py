@@ -139,6 +139,16 @@ def scheduled_run_stamp(fetched_at: Column, minute: int = 5) -> Column:
     return F.timestamp_micros(slot - F.lit(MICROS_PER_HOUR))
 
 
+def stamp_load_time(df: DataFrame, at: Column | None = None, column: str = "create_at_bi") -> DataFrame:
+    """Add the load stamp of a batch.
+
+    ``at`` may be any instant column, such as a fetch time or a scheduled run
+    time; without it the stamp is the current time truncated to the second.
+    """
+    stamp = at if at is not None else F.date_trunc("second", F.current_timestamp())
+    return df.withColumn(column, stamp)
+
+
 def coin_raw_rows(landed: DataFrame) -> DataFrame:
     """Raw coin rows (``fsym, USD, THB, create_at_bi``) from loadable coin responses."""
     q = F.from_json(F.col("body"), schemas.COIN_QUOTE)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def append_raw(df: DataFrame, target: str) -> None:
@@ -63,7 +62,3 @@ def export_csv(df: DataFrame, destination: str) -> None:
 def read_export(spark: SparkSession, destination: str, schema) -> DataFrame:
     """Read an exported table back with its known schema."""
     return spark.read.schema(schema).option("header", True).csv(destination)
-
-
-def row_count_column() -> F.Column:
-    return F.count(F.lit(1))

@@ -10,6 +10,7 @@ from quotecraft import schemas
 from quotecraft.functions.time import ntz_literal, open_anchor
 from quotecraft.operators import asof, quality
 from quotecraft.operators.hourly import SERIES_KEYS
+from quotecraft.operators.staging import filter_before
 from quotecraft.plans import marts
 from quotecraft.plans.publish import alert_rows
 
@@ -189,3 +190,11 @@ def test_many_series_equal_each_alone(spark):
     for sym in ["A", "B", "C"]:
         alone = marts.btc_change_mart(marts.btc_price_hr_mart(coin.where(F.col("fsym") == sym)), AS_OF).first()
         assert together[sym] == tuple(alone)
+
+
+def test_replay_cut_before_a_time(spark):
+    gold, coin = golden(spark)
+    hourly = marts.btc_price_hr_mart(coin)
+    cut = ntz_literal(datetime(2026, 1, 26, 11, 0))
+    assert filter_before(hourly, "rounded_timestamp", cut).count() == 3
+    assert filter_before(hourly, "rounded_timestamp", cut, strict=True).count() == 2

@@ -96,3 +96,11 @@ def test_fx_snapshots_newest_response_wins_across_batches(spark, scratch_dir):
     merge_fx_snapshots(spark, landing.fx_snapshot_candidates(later), target)
     got = {(r.base, r.snapshot): r.rates for r in read_fx_snapshots(spark, target).collect()}
     assert got == {("EUR", "2026-01-26_10-05-13"): {"USD": 1.5}, ("USD", "2026-01-26_11-00-00"): {"EUR": 2.0}}
+
+
+def test_load_stamps(spark):
+    df = landed(spark).where("response_id = 1")
+    row = landing.stamp_load_time(df, landing.scheduled_run_stamp(df.fetched_at)).first()
+    assert row.create_at_bi.astimezone(UTC) == datetime(2026, 1, 26, 9, 5, tzinfo=UTC)
+    now = landing.stamp_load_time(df).first().create_at_bi
+    assert now.microsecond == 0
