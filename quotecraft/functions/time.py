@@ -126,15 +126,12 @@ def utc_wall(instant: Column) -> Column:
 def seconds_between(later_micros: Column, earlier_micros: Column) -> Column:
     """``later - earlier`` in whole seconds, truncating fractions toward zero.
 
-    Uses ``try_`` arithmetic so one absurd epoch value gives null instead of
-    failing the whole job under ANSI mode.
+    ``try_subtract`` gives null instead of failing the job (ANSI mode) on an
+    absurd epoch value; the double quotient is exact for any difference
+    below 2**53 microseconds, and the cast truncates toward zero.
     """
     diff = F.try_subtract(later_micros, earlier_micros)
-    return F.when(diff.isNull(), F.lit(None).cast("long")).otherwise(
-        (diff - F.pmod(diff, F.lit(MICROS_PER_SECOND))
-         + F.when((diff < 0) & (F.pmod(diff, F.lit(MICROS_PER_SECOND)) != 0), F.lit(MICROS_PER_SECOND)).otherwise(F.lit(0)))
-        / F.lit(MICROS_PER_SECOND)
-    ).cast("long")
+    return (diff / F.lit(float(MICROS_PER_SECOND))).cast("long")
 
 
 def epoch_micros(seconds: Column) -> Column:
