@@ -16,6 +16,7 @@ Order of work:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -65,24 +66,37 @@ def rebuild_marts(spark: SparkSession, raw_gold: DataFrame, raw_coin: DataFrame,
     The snapshots read the stored hourly marts, so the hourly aggregation
     runs once per build and its lineage is cut before the window.
     """
-    btc_hr_df = marts.btc_price_hr_mart(raw_coin, zone)
-    gold_hr_df = marts.gold_price_hr_mart(raw_gold, zone)
-    btc_hr = materialize(spark, btc_hr_df, "btc_price_hr", "table", out_root, order_by_hour(btc_hr_df))
-    gold_hr = materialize(spark, gold_hr_df, "gold_price_hr", "table", out_root, order_by_hour(gold_hr_df))
-    out = {
-        "btc_price_hr": btc_hr,
-        "gold_price_hr": gold_hr,
-        "btc_price_day_and_hr_change": materialize(
-            spark, marts.btc_change_mart(btc_hr, as_of, zone), "btc_price_day_and_hr_change", "table", out_root),
-        "gold_price_day_and_hr_change": materialize(
-            spark, marts.gold_change_mart(gold_hr, as_of, zone), "gold_price_day_and_hr_change", "table", out_root),
-    }
+    def chain(hourly_df: DataFrame, hourly_name: str, snapshot, snapshot_name: str) -> dict[str, DataFrame]:
+        hourly = materialize(spark, hourly_df, hourly_name, "table", out_root, order_by_hour(hourly_df))
+        snap = materialize(spark, snapshot(hourly, as_of, zone), snapshot_name, "table", out_root)
+        return {hourly_name: hourly, snapshot_name: snap}
+
+    steps = [
+        lambda: chain(marts.btc_price_hr_mart(raw_coin, zone), "btc_price_hr",
+                      marts.btc_change_mart, "btc_price_day_and_hr_change"),
+        lambda: chain(marts.gold_price_hr_mart(raw_gold, zone), "gold_price_hr",
+                      marts.gold_change_mart, "gold_price_day_and_hr_change"),
+    ]
     if include_union:
-        out["btc_and_gold_price"] = materialize(
-            spark, marts.btc_and_gold_price_mart(raw_gold, raw_coin, zone), "btc_and_gold_price", "table", out_root)
+        steps.append(lambda: {"btc_and_gold_price": materialize(
+            spark, marts.btc_and_gold_price_mart(raw_gold, raw_coin, zone), "btc_and_gold_price", "table", out_root)})
+    out: dict[str, DataFrame] = {}
+    for part in run_concurrently(steps):
+        out.update(part)
     return out
 
 
+def run_concurrently(steps: list, workers: int = 4) -> list:
+    """Run independent Spark actions as concurrent jobs and return their results in order.
+
+    Small independent jobs then share the cluster instead of queueing; an
+    exception in any step is raised here.
+    """
+    with ThreadPoolExecutor(max_workers=min(workers, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def _freshness_check(fresh: DataFrame, name: str) -> DataFrame:
     return fresh.select(F.lit(name).alias("check_name"), F.lit("warn").alias("severity"),
                         F.when(F.col("status") == "pass", F.lit(0)).otherwise(F.lit(1)).cast("long").alias("failures"),
@@ -139,13 +153,13 @@ def transform_run(spark: SparkSession, raw_gold: DataFrame, raw_coin: DataFrame,
     published = not any(r["status"] == "error" for r in report_rows)
     if not published:
         return BuildResult(report, False, built)
-    out: dict[str, DataFrame] = {}
-    for name, df in built.items():
-        replace_table(df, f"{publish_root}/{name}")
-        out[name] = spark.read.parquet(f"{publish_root}/{name}")
-    union = marts.btc_and_gold_price_mart(raw_gold, raw_coin, zone)
-    replace_table(union, f"{publish_root}/btc_and_gold_price")
-    out["btc_and_gold_price"] = spark.read.parquet(f"{publish_root}/btc_and_gold_price")
+    publish = {**built, "btc_and_gold_price": marts.btc_and_gold_price_mart(raw_gold, raw_coin, zone)}
+
+    def copy(name: str, df: DataFrame):
+        return lambda: replace_table(df, f"{publish_root}/{name}")
+
+    run_concurrently([copy(n, df) for n, df in publish.items()])
+    out = {name: spark.read.parquet(f"{publish_root}/{name}") for name in publish}
     signal_update(spark, f"{publish_root}/_signals", "market_marts", datetime.now(timezone.utc))
     return BuildResult(report, True, out)
 

@@ -19,7 +19,7 @@ from quotecraft.functions.text import plain_number_text, unhash_color
 from quotecraft.operators import quality
 from quotecraft.operators.staging import STAGED_COLUMNS
 from quotecraft.plans import marts
-from quotecraft.plans.build import rebuild_marts, run_checks
+from quotecraft.plans.build import rebuild_marts, run_checks, run_concurrently
 from quotecraft.plans.marts import CHANGE_MARTS, RUN_CLOCK
 from quotecraft.schemas import STAGED
 from quotecraft.sources.sinks import export_csv, read_export
@@ -46,18 +46,20 @@ def export_tables(spark: SparkSession, manifest: DataFrame, tables: dict[str, Da
     others.
     """
     entries = manifest.select("table_name", "sheet_name").distinct().collect()
-    results = []
-    for e in entries:
-        name, sheet = e["table_name"], e["sheet_name"]
-        df = tables.get(name)
-        if df is None or sheet is None:
-            results.append((name, sheet, "failed", None))
-            continue
-        try:
-            export_csv(df, f"{dest_root}/{sheet}")
-            results.append((name, sheet, "exported", df.count()))
-        except Exception:
-            results.append((name, sheet, "failed", None))
+
+    def export_one(name: str | None, sheet: str | None):
+        def run():
+            df = tables.get(name)
+            if df is None or sheet is None:
+                return (name, sheet, "failed", None)
+            try:
+                export_csv(df, f"{dest_root}/{sheet}")
+                return (name, sheet, "exported", df.count())
+            except Exception:
+                return (name, sheet, "failed", None)
+        return run
+
+    results = run_concurrently([export_one(e["table_name"], e["sheet_name"]) for e in entries]) if entries else []
     return spark.createDataFrame(results, EXPORT_RESULT)
 
 
