@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotecraft.functions.time import epoch_micros, seconds_between, utc_date
-from quotecraft.sources.landing import outcome
+from quotecraft.sources.landing import outcome, quarantined_responses
 
 QUANTILE_ACCURACY = 10_000  # relative rank error 1/10,000
 
@@ -26,6 +26,17 @@ def response_status_daily(landed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("responses"), F.count_distinct("endpoint").alias("endpoints")))
 
 
+def quarantine_daily(landed: DataFrame) -> DataFrame:
+    """Held-back responses per feed, UTC day and reason, with distinct endpoints.
+
+    Separates malformed bodies from quota exhaustion and vendor errors.
+    """
+    held = quarantined_responses(landed, ("fetched_at", "endpoint"))
+    return (held.select("source", utc_date(F.col("fetched_at")).alias("day"), "reason", "endpoint")
+            .groupBy("source", "day", "reason")
+            .agg(F.count(F.lit(1)).alias("responses"), F.count_distinct("endpoint").alias("endpoints")))
+
+
 def load_delay_seconds(raw_gold: DataFrame) -> F.Column:
     """Load stamp minus quote instant, in whole seconds (fractions truncated)."""
     return seconds_between(F.unix_micros(F.col("create_at_bi")), epoch_micros(F.col("timestamp")))

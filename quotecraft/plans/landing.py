@@ -58,6 +58,11 @@ def quarantined_responses(spark: SparkSession, root: str) -> DataFrame:
     return landing.quarantined_responses(_landed(spark, root))
 
 
+def latest_fx_rates(spark: SparkSession, root: str) -> DataFrame:
+    """The newest exchange rate of every base and quote currency, with its quote time and snapshot key."""
+    return landing.latest_rates(landing.fx_snapshot_candidates(_landed(spark, root)))
+
+
 def quote_file_provenance(spark: SparkSession, root: str) -> DataFrame:
     """The stored file each landed response row was read from."""
     return file_provenance(_landed(spark, root)).select("response_id", "source", "fetched_at", "file_name")

@@ -65,6 +65,11 @@ def approx_active_series_daily(spark: SparkSession, root: str) -> DataFrame:
     return profiling.approx_active_series(gold.unionByName(coin))
 
 
+def quarantine_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Held-back responses per feed, UTC day and reason."""
+    return profiling.quarantine_daily(scan_table(spark, root, "landed_responses"))
+
+
 def response_status_daily(spark: SparkSession, root: str) -> DataFrame:
     """Landed responses per feed, UTC day and outcome, with distinct endpoints."""
     return profiling.response_status_daily(scan_table(spark, root, "landed_responses"))

@@ -1,0 +1,21 @@
+-- Newest rate per base and quote currency: latest quote time, then greatest landing id.
+WITH c AS (
+    SELECT response_id,
+           json_extract_string(body, '$.base') AS base,
+           strftime(make_timestamp(epoch_us(fetched_at)), '%Y-%m-%d_%H-%M-%S') AS snapshot,
+           CASE WHEN json_type(body, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+                THEN CAST(json_extract(body, '$.timestamp') AS BIGINT) END AS "timestamp",
+           CAST(json_extract(body, '$.rates') AS MAP(VARCHAR, DOUBLE)) AS rates
+    FROM landed_responses
+    WHERE source = 'fx' AND status < 400 AND coalesce((CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT', false)
+      AND json_type(body, '$.base') = 'VARCHAR' AND json_type(body, '$.rates') = 'OBJECT'
+), e AS (
+    SELECT base, snapshot, "timestamp", response_id, unnest(map_keys(rates)) AS currency,
+           unnest(map_values(rates)) AS rate
+    FROM c
+), r AS (
+    SELECT *, row_number() OVER (PARTITION BY base, currency
+                                 ORDER BY "timestamp" DESC NULLS LAST, response_id DESC) AS rn
+    FROM e
+)
+SELECT base, currency, rate, "timestamp", snapshot FROM r WHERE rn = 1

@@ -51,10 +51,11 @@ def hold_reason(status: Column, body: Column) -> Column:
              .when(~F.coalesce(is_json_object(body), F.lit(False)), F.lit("malformed")))
 
 
-def quarantined_responses(landed: DataFrame) -> DataFrame:
+def quarantined_responses(landed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Every landed response that must not be loaded, with the reason it was held back."""
     return (landed
-            .select("response_id", "source", "status", hold_reason(F.col("status"), F.col("body")).alias("reason"))
+            .select("response_id", "source", "status", *extra,
+                    hold_reason(F.col("status"), F.col("body")).alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
@@ -188,6 +189,21 @@ def fx_snapshot_candidates(landed: DataFrame) -> DataFrame:
             .where(F.col("base").isNotNull()))
 
 
+def latest_rates(candidates: DataFrame) -> DataFrame:
+    """The newest rate of every base and quote currency over all snapshots.
+
+    Each snapshot's rate map is exploded to one row per currency; the newest
+    is the one with the latest quote time, then the greatest landing id, so a
+    currency missing from the last snapshot keeps its previous rate. The
+    partial aggregate keeps one row per task and pair.
+    """
+    rows = candidates.select("base", "snapshot", "timestamp", "response_id",
+                             F.explode("rates").alias("currency", "rate"))
+    newest = F.max_by(F.struct("rate", "timestamp", "snapshot"), F.struct("timestamp", "response_id"))
+    return (rows.groupBy("base", "currency").agg(newest.alias("n"))
+            .select("base", "currency", "n.rate", "n.timestamp", "n.snapshot"))
+
+
 def latest_per_snapshot(candidates: DataFrame) -> DataFrame:
     """One row per (base, snapshot); the greatest ``response_id`` wins, as a later write would.
 

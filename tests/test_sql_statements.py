@@ -24,10 +24,11 @@ JOBS = {
         "check_gold_non_negative", "check_hour_gap", "check_anchor_hour"]},
     **{n: getattr(monitoring, n) for n in [
         "source_freshness", "series_freshness", "feeds_ready_gate", "repeated_gold_rows", "late_gold_loads",
-        "response_status_daily"]},
+        "response_status_daily", "quarantine_daily"]},
     **{n: getattr(landing, n) for n in [
         "classify_responses", "decode_coin_quotes", "decode_gold_quotes", "decode_fx_rates",
-        "quarantined_responses", "ingest_coin_responses", "ingest_gold_responses", "quote_file_provenance"]},
+        "quarantined_responses", "ingest_coin_responses", "ingest_gold_responses", "quote_file_provenance",
+        "latest_fx_rates"]},
     **{n: getattr(schedule, n) for n in [
         "assign_interval", "quotes_per_interval", "interval_spine_catchup", "interval_spine_no_catchup"]},
     **{n: getattr(streams, n) for n in [
