@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
@@ -107,3 +108,25 @@ def test_upsert_is_idempotent_and_leaves_other_partitions(spark, tables, scratch
     assert once == want
     # Quotes of early October were all loaded before the cut: that partition's files are untouched.
     assert sorted(os.listdir(early)) == before
+
+
+def test_watermark_drops_only_when_asked(spark, scratch_dir):
+    t0 = datetime(2026, 1, 20, 0, 5, tzinfo=timezone.utc)
+    on_time = [("BTC", 10.0, None, t0.replace(hour=10)), ("BTC", 11.0, None, t0.replace(hour=11))]
+    late = [("BTC", 99.0, None, t0)]
+    for watermark, expect_late in ((None, True), ("2 hours", False)):
+        base = os.path.join(scratch_dir, "wm-" + (watermark or "none").replace(" ", ""))
+        land, no_gold = os.path.join(base, "landing"), os.path.join(base, "no-gold")
+        os.makedirs(land)
+        os.makedirs(no_gold)
+        # The late quote lands after a batch ten hours newer has been processed.
+        for i, rows in enumerate([on_time, late]):
+            part = os.path.join(base, "_tmp", str(i))
+            spark.createDataFrame(rows, schemas.RAW_COIN).coalesce(1).write.parquet(part)
+            _land(part, land, f"raw_coin-{i}.parquet")
+            staged = quote_stream(spark, no_gold, land, max_files_per_trigger=1)
+            stream_hourly_max(spark, staged, os.path.join(base, "store"), os.path.join(base, "ck"),
+                              watermark=watermark).awaitTermination()
+        hours = {r.rounded_timestamp.hour for r in read_store(spark, os.path.join(base, "store"), FEED_KEYS).collect()}
+        assert (7 in hours) == expect_late  # 00:05 UTC is the 07:00 Bangkok bucket
+        assert {17, 18} <= hours
