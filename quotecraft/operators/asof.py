@@ -143,6 +143,6 @@ def hour_gaps(hourly: DataFrame, keys: list[str]) -> DataFrame:
                     (F.floor(step / F.lit(MICROS_PER_HOUR)) - F.lit(1)).cast("long").alias("missing_hours")))
 
 
-def gap_seconds(later: Column, earlier: Column) -> Column:
+def time_gap(later: Column, earlier: Column) -> Column:
     """``later - earlier`` between two wall times, in whole seconds."""
     return ((micros_of_ntz(later) - micros_of_ntz(earlier)) / F.lit(MICROS_PER_SECOND)).cast("long")

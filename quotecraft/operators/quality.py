@@ -22,7 +22,7 @@ from quotecraft.functions.time import (
     seconds_between,
     utc_wall,
 )
-from quotecraft.operators.asof import gap_seconds
+from quotecraft.operators.asof import time_gap
 
 TWO_HOURS_SECONDS = 7200
 
@@ -45,7 +45,7 @@ def check_non_negative(df: DataFrame, col: str) -> DataFrame:
 
 def check_gap(snapshot: DataFrame, expected_seconds: int = 3600) -> DataFrame:
     """Snapshot rows whose current and previous buckets are not ``expected_seconds`` apart."""
-    gap = gap_seconds(F.col("current_price_timestamp"), F.col("prev_hr_price_timestamp"))
+    gap = time_gap(F.col("current_price_timestamp"), F.col("prev_hr_price_timestamp"))
     return snapshot.withColumn("gap_seconds", gap).where(F.col("gap_seconds") != expected_seconds)
 
 

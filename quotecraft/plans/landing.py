@@ -93,7 +93,7 @@ def ingest_gold_responses(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_GOLD).parquet(f"{out}/raw_gold")
 
 
-def merge_fx_snapshots(spark: SparkSession, batch: DataFrame, target: str) -> None:
+def land_snapshots(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """Write FX snapshot candidates into a snapshot store partitioned by base and key.
 
     The newest response of a key wins, whether it is in this batch or was
@@ -120,5 +120,5 @@ def read_fx_snapshots(spark: SparkSession, target: str) -> DataFrame:
 def land_fx_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Store each good FX response as a snapshot keyed by base and load second; returns the store."""
     target = f"{new_run_dir(spark, 'fx')}/fx_snapshots"
-    merge_fx_snapshots(spark, landing.fx_snapshot_candidates(_landed(spark, root)), target)
+    land_snapshots(spark, landing.fx_snapshot_candidates(_landed(spark, root)), target)
     return read_fx_snapshots(spark, target)

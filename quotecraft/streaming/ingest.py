@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotecraft import schemas
-from quotecraft.plans.landing import merge_fx_snapshots
+from quotecraft.plans.landing import land_snapshots
 from quotecraft.sources import landing
 
 # Landed response files in a landing folder.
@@ -66,7 +66,7 @@ def stream_land_fx(spark: SparkSession, landing_dir: str, target: str, checkpoin
     cands = landing.fx_snapshot_candidates(landed_stream(spark, landing_dir, pattern, max_files_per_trigger))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_fx_snapshots(batch.sparkSession, batch, target)
+        land_snapshots(batch.sparkSession, batch, target)
 
     w = cands.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from quotecraft import schemas
-from quotecraft.plans.landing import ingest, merge_fx_snapshots, read_fx_snapshots
+from quotecraft.plans.landing import ingest, land_snapshots, read_fx_snapshots
 from quotecraft.sources import landing
 
 UTC = timezone.utc
@@ -88,12 +88,12 @@ def test_fx_snapshots_newest_response_wins_across_batches(spark, scratch_dir):
     target = f"{scratch_dir}/fx"
     df = landed(spark)
     first = landing.fx_snapshot_candidates(df.where("response_id = 13"))
-    merge_fx_snapshots(spark, first, target)
+    land_snapshots(spark, first, target)
     # A later batch carries an older response of the same key, plus a new key.
     later = df.where("response_id = 12").unionByName(
         spark.createDataFrame([(20, "fx", "/fx/latest?base=USD", 200, '{"timestamp":1,"base":"USD","rates":{"EUR":2}}',
                                 datetime(2026, 1, 26, 11, 0, 0, tzinfo=UTC))], schemas.LANDED))
-    merge_fx_snapshots(spark, landing.fx_snapshot_candidates(later), target)
+    land_snapshots(spark, landing.fx_snapshot_candidates(later), target)
     got = {(r.base, r.snapshot): r.rates for r in read_fx_snapshots(spark, target).collect()}
     assert got == {("EUR", "2026-01-26_10-05-13"): {"USD": 1.5}, ("USD", "2026-01-26_11-00-00"): {"EUR": 2.0}}
 
