@@ -56,7 +56,7 @@ def _upsert_all_at_once(spark, root):
 
 JOBS["upsert_hourly_max"] = _upsert_all_at_once
 
-FOLDERS = ["sf0.01", "odd"]
+FOLDERS = os.environ.get("SQL_TEST_FOLDERS", "sf0.01,odd").split(",")
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
