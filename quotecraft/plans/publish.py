@@ -32,6 +32,9 @@ EXPORT_RESULT = StructType([
     StructField("rows_exported", LongType(), True),
 ])
 
+ALERT_ROW = StructType([StructField(n, StringType(), True) for n in
+                       ("table_name", "series", "currency", "color", "price_text", "hour_text", "day_text")])
+
 # Destination of the one-shot export of the combined price table.
 UNION_DESTINATION = "bitcoin_and_gold_price"
 
@@ -114,7 +117,7 @@ def alert_rows(snapshot: DataFrame, table_name: str) -> DataFrame:
 
 
 def route_alerts(alerts: DataFrame, allowed: DataFrame) -> DataFrame:
-    """Keep alert rows whose table is allowed.
+    """Keep alert rows whose ``table_name`` column is allowed.
 
     ``allowed`` is bounded by the number of change marts, so it is broadcast.
     """
@@ -134,15 +137,20 @@ def send_price_alerts(spark: SparkSession, root: str, as_of: datetime = RUN_CLOC
 
     An empty snapshot gives no rows and is not an error.
     """
+    manifest = scan_table(spark, root, "export_manifest")
+    allow = scan_table(spark, root, "alert_allow_list")
+    # At most one name per snapshot mart, so the list is read here and only the
+    # snapshots that may alert are computed.
+    names = {r.table_name for r in alerting_tables(manifest, allow).collect()}
     raw_gold, raw_coin = scan_table(spark, root, "raw_gold"), scan_table(spark, root, "raw_coin")
     snaps = {
-        "btc_price_day_and_hr_change": marts.btc_change_mart(marts.btc_price_hr_mart(raw_coin), as_of),
-        "gold_price_day_and_hr_change": marts.gold_change_mart(marts.gold_price_hr_mart(raw_gold), as_of),
+        "btc_price_day_and_hr_change": lambda: marts.btc_change_mart(marts.btc_price_hr_mart(raw_coin), as_of),
+        "gold_price_day_and_hr_change": lambda: marts.gold_change_mart(marts.gold_price_hr_mart(raw_gold), as_of),
     }
-    rows = None
-    for name, snap in snaps.items():
-        one = alert_rows(snap, name)
-        rows = one if rows is None else rows.unionByName(one)
-    manifest = scan_table(spark, root, "export_manifest")
-    allow = scan_table(spark, root, "alert_allow_list")
-    return route_alerts(rows, alerting_tables(manifest, allow))
+    rows = [alert_rows(build(), name) for name, build in snaps.items() if name in names]
+    if not rows:
+        return spark.createDataFrame([], ALERT_ROW)
+    out = rows[0]
+    for more in rows[1:]:
+        out = out.unionByName(more)
+    return out

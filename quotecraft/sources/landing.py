@@ -197,11 +197,18 @@ def latest_rates(candidates: DataFrame) -> DataFrame:
     currency missing from the last snapshot keeps its previous rate. The
     partial aggregate keeps one row per task and pair.
     """
-    rows = candidates.select("base", "snapshot", "timestamp", "response_id",
+    rows = candidates.select("base", "timestamp", "response_id", F.unix_micros("create_at_bi").alias("loaded"),
                              F.explode("rates").alias("currency", "rate"))
-    newest = F.max_by(F.struct("rate", "timestamp", "snapshot"), F.struct("timestamp", "response_id"))
-    return (rows.groupBy("base", "currency").agg(newest.alias("n"))
-            .select("base", "currency", "n.rate", "n.timestamp", "n.snapshot"))
+    # Two fixed-width hash aggregates: the newest landing of each quote time,
+    # then the newest quote time (a missing quote time loses to any other).
+    per_time = rows.groupBy("base", "currency", "timestamp").agg(
+        F.max_by("rate", "response_id").alias("rate"), F.max_by("loaded", "response_id").alias("loaded"))
+    order = F.coalesce(F.col("timestamp"), F.lit(-(2 ** 62)))
+    newest = per_time.groupBy("base", "currency").agg(
+        F.max("timestamp").alias("timestamp"), F.max_by("rate", order).alias("rate"),
+        F.max_by("loaded", order).alias("loaded"))
+    return newest.select("base", "currency", "rate", "timestamp",
+                         utc_key(F.timestamp_micros(F.col("loaded"))).alias("snapshot"))
 
 
 def latest_per_snapshot(candidates: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from quotecraft.plans import landing, monitoring, schedule, transform
+from quotecraft.plans import landing, monitoring, publish, schedule, transform
 
 KEYED = {
     "btc_price_hr": transform.btc_price_hr,
@@ -54,3 +54,10 @@ def test_scans_read_only_needed_columns(spark, tables):
 def test_as_of_cut_reaches_the_scan(spark, tables):
     text = plan(transform.price_as_of(spark, os.path.join(tables, "sf0.01")))
     assert re.search(r"PushedFilters: \[[^\]]*LessThan\(timestamp,\d+\)", text), text
+
+
+def test_alerts_and_fx_rates_use_no_loop_join_or_sort_aggregate(spark, tables):
+    root = os.path.join(tables, "sf0.01")
+    for df in (publish.send_price_alerts(spark, root), landing.latest_fx_rates(spark, root)):
+        text = plan(df)
+        assert not [op for op in SLOW if op in text], text
