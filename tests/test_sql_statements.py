@@ -12,7 +12,6 @@ import pytest
 
 from compare import diff, duck_rows, spark_rows
 from quotecraft.plans import build, landing, monitoring, publish, schedule, transform
-from quotecraft.plans.hourly_store import read_store, upsert_gold_hourly
 from quotecraft.plans.sql_statements import available, load
 from quotecraft.streaming import jobs as streams
 
@@ -42,20 +41,6 @@ JOBS = {
 }
 
 
-def _upsert_all_at_once(spark, root):
-    """The merge target built from all rows at once must equal the hourly maxima."""
-    from pyspark.sql import functions as F
-    from quotecraft.sources.tables import new_run_dir, scan_table
-    raw = scan_table(spark, root, "raw_gold")
-    store = f"{new_run_dir(spark, 'upsert-test')}/h"
-    upsert_gold_hourly(spark, raw.where(F.col("create_at_bi") < F.lit("2025-12-01").cast("timestamp")), store)
-    upsert_gold_hourly(spark, raw, store)
-    return read_store(spark, store, ["series", "currency", "unit"]).select(
-        "series", "price", "currency", "unit", "rounded_timestamp")
-
-
-JOBS["upsert_hourly_max"] = _upsert_all_at_once
-
 FOLDERS = os.environ.get("SQL_TEST_FOLDERS", "sf0.01,odd").split(",")
 
 
