@@ -48,8 +48,12 @@ def micros_of_ntz(wall: Column) -> Column:
 
 
 def epoch_to_instant(seconds: Column) -> Column:
-    """Epoch seconds to an instant (``TIMESTAMP``)."""
-    return F.timestamp_seconds(seconds)
+    """Epoch seconds to an instant (``TIMESTAMP``); null for a value out of range.
+
+    One absurd epoch in a feed then gives a null time that the checks report,
+    instead of an overflow error that stops the whole job.
+    """
+    return F.timestamp_micros(F.try_multiply(seconds.cast("long"), F.lit(MICROS_PER_SECOND)))
 
 
 def local_micros(instant: Column, zone: str = LOCAL_ZONE) -> Column:

@@ -115,3 +115,8 @@ def test_wall_times_in_the_session_zone_gap_are_kept(spark):
     assert (row.f, row.h, row.n) == (datetime(2026, 3, 8, 2, 0), 2, 9)
     key = spark.createDataFrame([(1772937005,)], "e long").select(utc_key(F.timestamp_seconds("e"))).first()[0]
     assert key == "2026-03-08_02-30-05"
+
+
+def test_absurd_epoch_gives_null_time(spark):
+    got = _one(spark, epoch_to_local(F.col("e")), [(10**17,), (1769403900,)], "e long")
+    assert got == [None, datetime(2026, 1, 26, 12, 5)]
