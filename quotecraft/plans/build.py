@@ -4,10 +4,12 @@ Order of work:
 
 1. source freshness of both raw tables (warnings only);
 2. staging of both feeds (lazy projections);
-3. the two hourly marts, written to the run's staging folder;
+3. per feed, one aggregate over the raw rows giving hourly maxima and the
+   staging-check counts (the hourly profile), stored in the run's folder;
+   the hourly mart is written from it;
 4. both change snapshots, computed from the written hourly marts;
-5. twelve checks, each one aggregate: error checks on the staged rows,
-   warning checks on the snapshots and on freshness;
+5. twelve checks: error checks summed from the profiles, warning checks on
+   the snapshots and on freshness;
 6. publish only when no check has status ``error``: the small marts are
    copied from the staging folder, the combined table (as large as the raw
    data) is written once straight to its published place, and a signal row
@@ -26,7 +28,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quotecraft.functions.time import LOCAL_ZONE
 from quotecraft.operators import quality
-from quotecraft.operators.hourly import order_by_hour
+from quotecraft.operators.hourly import HOURLY_COLUMNS, SERIES_KEYS, order_by_hour, with_hour
 from quotecraft.operators.staging import stage_btc, stage_gold, union_prices
 from quotecraft.plans import marts
 from quotecraft.plans.marts import RUN_CLOCK
@@ -58,32 +60,58 @@ class BuildResult:
     marts: dict[str, DataFrame]
 
 
+def hourly_profile(staged: DataFrame, keys: list[str] = SERIES_KEYS) -> DataFrame:
+    """Hourly maxima together with the row counts the staging checks need.
+
+    One partial aggregate per raw table yields both the hourly mart and the
+    not-null and non-negative counts, so the checks do not scan raw rows again.
+    """
+    return with_hour(staged).groupBy(*keys, "rounded_timestamp").agg(
+        F.max("price").alias("price"),
+        F.count_if(F.col("price").isNull()).alias("null_price"),
+        F.count_if(F.col("timestamp").isNull()).alias("null_time"),
+        F.count_if(F.col("price") < 0).alias("negative_price"),
+    )
+
+
 def rebuild_marts(spark: SparkSession, raw_gold: DataFrame, raw_coin: DataFrame, out_root: str,
                   as_of: datetime = RUN_CLOCK, zone: str = LOCAL_ZONE,
                   include_union: bool = True) -> dict[str, DataFrame]:
-    """Write the marts under ``out_root`` and return them as stored.
+    """Write the marts under ``out_root`` and return them as stored."""
+    return rebuild_with_profiles(spark, raw_gold, raw_coin, out_root, as_of, zone, include_union)[0]
+
 
-    The snapshots read the stored hourly marts, so the hourly aggregation
-    runs once per build and its lineage is cut before the window.
+def rebuild_with_profiles(spark: SparkSession, raw_gold: DataFrame, raw_coin: DataFrame, out_root: str,
+                          as_of: datetime = RUN_CLOCK, zone: str = LOCAL_ZONE,
+                          include_union: bool = True) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Write the marts and the hourly profiles under ``out_root``; return both as stored.
+
+    The hourly profile (hourly-sized) is stored first; the hourly mart and
+    the staging checks are read from it, and the snapshots from the stored
+    hourly mart, so each raw table is scanned once for all of them.
     """
-    def chain(hourly_df: DataFrame, hourly_name: str, snapshot, snapshot_name: str) -> dict[str, DataFrame]:
+    def chain(staged: DataFrame, hourly_name: str, snapshot, snapshot_name: str):
+        profile = materialize(spark, hourly_profile(staged), f"_profile_{hourly_name}", "table", out_root)
+        hourly_df = profile.select(*HOURLY_COLUMNS)
         hourly = materialize(spark, hourly_df, hourly_name, "table", out_root, order_by_hour(hourly_df))
         snap = materialize(spark, snapshot(hourly, as_of, zone), snapshot_name, "table", out_root)
-        return {hourly_name: hourly, snapshot_name: snap}
+        return {hourly_name: hourly, snapshot_name: snap}, {hourly_name: profile}
 
     steps = [
-        lambda: chain(marts.btc_price_hr_mart(raw_coin, zone), "btc_price_hr",
-                      marts.btc_change_mart, "btc_price_day_and_hr_change"),
-        lambda: chain(marts.gold_price_hr_mart(raw_gold, zone), "gold_price_hr",
-                      marts.gold_change_mart, "gold_price_day_and_hr_change"),
+        lambda: chain(stage_btc(raw_coin, zone), "btc_price_hr", marts.btc_change_mart, "btc_price_day_and_hr_change"),
+        lambda: chain(stage_gold(raw_gold, zone), "gold_price_hr", marts.gold_change_mart,
+                      "gold_price_day_and_hr_change"),
     ]
     if include_union:
-        steps.append(lambda: {"btc_and_gold_price": materialize(
-            spark, marts.btc_and_gold_price_mart(raw_gold, raw_coin, zone), "btc_and_gold_price", "table", out_root)})
-    out: dict[str, DataFrame] = {}
-    for part in run_concurrently(steps):
-        out.update(part)
-    return out
+        steps.append(lambda: ({"btc_and_gold_price": materialize(
+            spark, marts.btc_and_gold_price_mart(raw_gold, raw_coin, zone), "btc_and_gold_price", "table",
+            out_root)}, {}))
+    built: dict[str, DataFrame] = {}
+    profiles: dict[str, DataFrame] = {}
+    for made, prof in run_concurrently(steps):
+        built.update(made)
+        profiles.update(prof)
+    return built, profiles
 
 
 def run_concurrently(steps: list, workers: int = 4) -> list:
@@ -103,21 +131,34 @@ def _freshness_check(fresh: DataFrame, name: str) -> DataFrame:
                         ).withColumn("status", quality.check_status(F.col("failures"), F.col("severity")))
 
 
-def run_checks(raw_gold: DataFrame, raw_coin: DataFrame, btc_snap: DataFrame, gold_snap: DataFrame,
-               as_of: datetime, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The twelve checks of a transform run as ``check_name, severity, failures, status``."""
-    coin = stage_btc(raw_coin, zone)
-    gold = stage_gold(raw_gold, zone)
-    coin_checks = quality.summarize_counts(coin, [
-        ("stg_btc_price_not_null", "error", F.col("price").isNull()),
-        ("stg_btc_timestamp_not_null", "error", F.col("timestamp").isNull()),
+def _sum_checks(profile: DataFrame, checks: list[tuple[str, str, str]]) -> DataFrame:
+    """Summary rows for counts already kept per hour in ``profile``."""
+    agg = profile.agg(*[F.coalesce(F.sum(col), F.lit(0)).cast("long").alias(name) for name, _, col in checks])
+    stacked = agg.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.lit(sev).alias("severity"), F.col(name).alias("failures"))
+        for name, sev, _ in checks])).alias("c")).select("c.*")
+    return stacked.withColumn("status", quality.check_status(F.col("failures"), F.col("severity")))
+
+
+def run_checks(profiles: dict[str, DataFrame], raw_gold: DataFrame, raw_coin: DataFrame, btc_snap: DataFrame,
+               gold_snap: DataFrame, as_of: datetime, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The twelve checks of a transform run as ``check_name, severity, failures, status``.
+
+    Staging checks come from the stored hourly profiles; freshness reads only
+    the load-time column of each raw table.
+    """
+    coin_checks = _sum_checks(profiles["btc_price_hr"], [
+        ("stg_btc_price_not_null", "error", "null_price"),
+        ("stg_btc_timestamp_not_null", "error", "null_time"),
     ])
-    gold_checks = quality.summarize_counts(gold, [
-        ("stg_gold_price_not_null", "error", F.col("price").isNull()),
-        ("stg_gold_timestamp_not_null", "error", F.col("timestamp").isNull()),
-        ("gold_price_non_negative", "error", F.col("price") < 0),
+    gold_checks = _sum_checks(profiles["gold_price_hr"], [
+        ("stg_gold_price_not_null", "error", "null_price"),
+        ("stg_gold_timestamp_not_null", "error", "null_time"),
+        ("gold_price_non_negative", "error", "negative_price"),
     ])
-    bad_types = quality.check_accepted_values(union_prices(gold, coin), "type", ["btc", "gold"])
+    # The feed type is a constant of each staging branch, so this folds to an empty relation.
+    bad_types = quality.check_accepted_values(
+        union_prices(stage_gold(raw_gold, zone), stage_btc(raw_coin, zone)), "type", ["btc", "gold"])
     return quality.quality_report([
         _freshness_check(quality.source_freshness(raw_coin, "bitcoin", "create_at_bi", as_of), "freshness_bitcoin"),
         _freshness_check(quality.source_freshness(raw_gold, "gold", "create_at_bi", as_of), "freshness_gold"),
@@ -144,8 +185,9 @@ def transform_run(spark: SparkSession, raw_gold: DataFrame, raw_coin: DataFrame,
              .unionByName(quality.source_freshness(raw_gold, "gold", "create_at_bi", as_of)))
     fresh.collect()  # freshness is known before any mart is built
     staging_root = new_run_dir(spark, "build")
-    built = rebuild_marts(spark, raw_gold, raw_coin, staging_root, as_of, zone, include_union=False)
-    report_rows = run_checks(raw_gold, raw_coin, built["btc_price_day_and_hr_change"],
+    built, profiles = rebuild_with_profiles(spark, raw_gold, raw_coin, staging_root, as_of, zone,
+                                            include_union=False)
+    report_rows = run_checks(profiles, raw_gold, raw_coin, built["btc_price_day_and_hr_change"],
                              built["gold_price_day_and_hr_change"], as_of, zone).collect()
     order = {n: i for i, n in enumerate(CHECK_ORDER)}
     report_rows = sorted(report_rows, key=lambda r: order.get(r["check_name"], len(order)))

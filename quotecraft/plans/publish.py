@@ -19,7 +19,7 @@ from quotecraft.functions.text import plain_number_text, unhash_color
 from quotecraft.operators import quality
 from quotecraft.operators.staging import STAGED_COLUMNS
 from quotecraft.plans import marts
-from quotecraft.plans.build import rebuild_marts, run_checks, run_concurrently
+from quotecraft.plans.build import rebuild_marts, rebuild_with_profiles, run_checks, run_concurrently
 from quotecraft.plans.marts import CHANGE_MARTS, RUN_CLOCK
 from quotecraft.schemas import STAGED
 from quotecraft.sources.sinks import export_csv, read_export
@@ -84,8 +84,8 @@ def export_union_table(spark: SparkSession, root: str, as_of: datetime = RUN_CLO
     (quality.source_freshness(raw_coin, "bitcoin", "create_at_bi", as_of)
      .unionByName(quality.source_freshness(raw_gold, "gold", "create_at_bi", as_of))).collect()
     run = new_run_dir(spark, "export-union")
-    built = rebuild_marts(spark, raw_gold, raw_coin, f"{run}/marts", as_of)
-    run_checks(raw_gold, raw_coin, built["btc_price_day_and_hr_change"],
+    built, profiles = rebuild_with_profiles(spark, raw_gold, raw_coin, f"{run}/marts", as_of)
+    run_checks(profiles, raw_gold, raw_coin, built["btc_price_day_and_hr_change"],
                built["gold_price_day_and_hr_change"], as_of).collect()
     dest = f"{run}/sheets/{UNION_DESTINATION}"
     export_csv(built["btc_and_gold_price"].select(*STAGED_COLUMNS), dest)
