@@ -50,19 +50,26 @@ def export_tables(spark: SparkSession, manifest: DataFrame, tables: dict[str, Da
     """
     entries = manifest.select("table_name", "sheet_name").distinct().collect()
 
-    def export_one(name: str | None, sheet: str | None):
-        def run():
-            df = tables.get(name)
-            if df is None or sheet is None:
-                return (name, sheet, "failed", None)
-            try:
-                export_csv(df, f"{dest_root}/{sheet}")
-                return (name, sheet, "exported", df.count())
-            except Exception:
-                return (name, sheet, "failed", None)
-        return run
-
-    results = run_concurrently([export_one(e["table_name"], e["sheet_name"]) for e in entries]) if entries else []
+    def export_one(name: str | None, sheet: str | None) -> tuple:
+        df = tables.get(name)
+        if df is None or sheet is None:
+            return (name, sheet, "failed", None)
+        try:
+            export_csv(df, f"{dest_root}/{sheet}")
+            return (name, sheet, "exported", df.count())
+        except Exception:
+            return (name, sheet, "failed", None)
+
+    # Destinations are written concurrently; entries sharing one are written in turn.
+    by_sheet: dict[str | None, list[str | None]] = {}
+    for e in entries:
+        by_sheet.setdefault(e["sheet_name"], []).append(e["table_name"])
+
+    def destination(sheet: str | None, names: list[str | None]):
+        return lambda: [export_one(n, sheet) for n in sorted(names, key=lambda n: (n is None, n or ""))]
+
+    steps = [destination(sheet, names) for sheet, names in by_sheet.items()]
+    results = [r for group in run_concurrently(steps) for r in group] if steps else []
     return spark.createDataFrame(results, EXPORT_RESULT)
 
 

@@ -85,3 +85,16 @@ def test_alerts_only_for_allowed_snapshot_tables(spark, scratch_dir):
     assert os.listdir(sink) == ["BTC"]
     send_alerts(routed.where(F.lit(False)), notify)  # an empty snapshot sends nothing and does not fail
     assert os.listdir(sink) == ["BTC"]
+
+
+def test_entries_sharing_a_destination_do_not_collide(spark, scratch_dir):
+    gold, coin = golden(spark)
+    tables = {"btc_price_hr": marts.btc_price_hr_mart(coin), "gold_price_hr": marts.gold_price_hr_mart(gold)}
+    manifest = spark.createDataFrame([("btc_price_hr", "hourly"), ("gold_price_hr", "hourly")],
+                                     "table_name string, sheet_name string")
+    res = export_tables(spark, manifest, tables, f"{scratch_dir}/sheets").collect()
+    assert sorted((r.table_name, r.status) for r in res) == [("btc_price_hr", "exported"), ("gold_price_hr", "exported")]
+    # Written in name order, so the later entry's table is what the destination holds.
+    back = read_export(spark, f"{scratch_dir}/sheets/hourly", "series string, price double, currency string, "
+                                                              "unit string, rounded_timestamp timestamp_ntz")
+    assert {r.unit for r in back.collect()} == {"/oz"}
