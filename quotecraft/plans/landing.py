@@ -14,7 +14,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 from quotecraft import schemas
 from quotecraft.sources import landing
 from quotecraft.sources.sinks import append_raw, replace_partitions
-from quotecraft.sources.tables import ensure_checkpoint_dir, file_provenance, new_run_dir, scan_table, table_exists
+from quotecraft.sources.tables import (
+    ensure_checkpoint_dir,
+    file_provenance,
+    new_run_dir,
+    partition_filter,
+    scan_table,
+    table_exists,
+)
 
 # Stored FX snapshot rows keep the landing id so a later batch can tell which
 # response of a key is the newest.
@@ -103,8 +110,9 @@ def land_snapshots(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """
     latest = landing.latest_per_snapshot(batch)
     if table_exists(spark, target, FX_STORED):
-        stored = spark.read.schema(FX_STORED).parquet(target)
-        touched = stored.join(latest.select("base", "snapshot"), ["base", "snapshot"], "left_semi")
+        # One key per poll in the batch: the stored scan is pruned to those folders.
+        keys = latest.select("base", "snapshot").collect()
+        touched = spark.read.schema(FX_STORED).parquet(target).where(partition_filter(keys, ["base", "snapshot"]))
         both = latest.select(*FX_STORED.fieldNames()).unionByName(touched.select(*FX_STORED.fieldNames()))
         latest = landing.latest_per_snapshot(both)
         ensure_checkpoint_dir(spark)

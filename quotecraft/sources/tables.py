@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -95,3 +95,29 @@ def table_exists(spark: SparkSession, path: str, schema: StructType) -> bool:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run's outputs, under the shared working folder."""
     return os.path.join(checkpoint_root(spark), "runs", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def partition_filter(values: list, parts: list[str]) -> Column:
+    """A predicate selecting exactly the partitions listed in ``values``.
+
+    ``values`` are rows of partition-column values (a null matches the null
+    partition). The predicate uses only partition columns, so a scan lists
+    and reads nothing but those folders. Rows are grouped by all but the last
+    column, which becomes an ``IN`` list.
+    """
+    *lead, last = parts
+    groups: dict[tuple, list] = {}
+    for row in values:
+        groups.setdefault(tuple(row[c] for c in lead), []).append(row[last])
+    out = F.lit(False)
+    for prefix, lasts in groups.items():
+        cond = F.lit(True)
+        for col, v in zip(lead, prefix):
+            cond = cond & (F.col(col).isNull() if v is None else (F.col(col) == F.lit(v)))
+        present = [v for v in lasts if v is not None]
+        tail = F.col(last).isin(present) if present else F.lit(False)
+        if len(present) < len(lasts):
+            tail = tail | F.col(last).isNull()
+        out = out | (cond & tail)
+    return out
+
