@@ -20,6 +20,7 @@ from quotecraft.functions.time import LOCAL_ZONE, micros_of_ntz, ntz_from_micros
 from quotecraft.operators.hourly import FEED_KEYS, hourly_max
 from quotecraft.operators.staging import stage_btc, stage_gold, union_prices
 from quotecraft.plans.hourly_store import upsert_hourly
+from quotecraft.streaming.ingest import MAX_FILES_PER_BATCH
 
 GOLD_FILES = "raw_gold*.parquet"
 COIN_FILES = "raw_coin*.parquet"
@@ -27,7 +28,7 @@ COIN_FILES = "raw_coin*.parquet"
 
 def quote_stream(spark: SparkSession, gold_dir: str, coin_dir: str, gold_pattern: str = GOLD_FILES,
                  coin_pattern: str = COIN_FILES, zone: str = LOCAL_ZONE,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     """Staged quotes of both feeds as one stream of new raw files."""
     def read(path: str, pattern: str, schema):
         r = spark.readStream.schema(schema).option("pathGlobFilter", pattern)

@@ -21,9 +21,12 @@ from quotecraft.sources import landing
 # Landed response files in a landing folder.
 LANDED_FILES = "landed_responses*.parquet"
 
+# Files per micro-batch: a backlog drains in bounded batches, even with availableNow.
+MAX_FILES_PER_BATCH = 1000
+
 
 def landed_stream(spark: SparkSession, landing_dir: str, pattern: str = LANDED_FILES,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     """Landed responses as a stream of new files, read with the fixed landing schema."""
     reader = spark.readStream.schema(schemas.LANDED).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
@@ -39,7 +42,7 @@ def _file_sink(df: DataFrame, target: str, checkpoint: str, available_now: bool)
 
 def stream_ingest(spark: SparkSession, landing_dir: str, source: str, target: str, quarantine: str,
                   checkpoint_root: str, pattern: str = LANDED_FILES, available_now: bool = True,
-                  max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+                  max_files_per_trigger: int | None = MAX_FILES_PER_BATCH) -> list[StreamingQuery]:
     """Start the raw-table and quarantine streams of one feed (``coin`` or ``gold``).
 
     With ``available_now`` both queries stop once every landed file is
@@ -56,7 +59,7 @@ def stream_ingest(spark: SparkSession, landing_dir: str, source: str, target: st
 
 def stream_land_fx(spark: SparkSession, landing_dir: str, target: str, checkpoint: str,
                    pattern: str = LANDED_FILES, available_now: bool = True,
-                   max_files_per_trigger: int | None = None) -> StreamingQuery:
+                   max_files_per_trigger: int | None = MAX_FILES_PER_BATCH) -> StreamingQuery:
     """Land FX snapshots continuously; each micro-batch is merged into the snapshot store.
 
     The merge keeps the newest response of a key across batches and only
