@@ -2,17 +2,15 @@
 
 The store is Parquet partitioned by ``bucket_day`` (the local date of the
 hour; null-hour buckets sit in the null partition) plus any leading key such
-as the feed ``type``. A partition holds at most 24 rows per series. A merge reads only the partitions the new batch
-touches, merges key by key keeping the larger price, and rewrites only the
-partitions in which some key is new or changed; every other partition's
-files are left as they were. Merging the same batch twice changes nothing,
+as the feed ``type``; a partition holds at most 24 rows per series. A merge
+reads only the partitions the new batch touches, merges key by key keeping
+the larger price, and rewrites only the partitions in which some key is new
+or changed; every other partition's files are left as they were. Merging the same batch twice changes nothing,
 which also makes a replayed streaming micro-batch harmless.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
@@ -44,13 +42,6 @@ def store_schema(keys: list[str]) -> StructType:
                        StructField(DAY_COLUMN, StringType(), True)])
 
 
-def _semi_on(df: DataFrame, part_values: DataFrame, parts: list[str]) -> DataFrame:
-    """Rows of ``df`` whose partition values appear in ``part_values`` (null matching null)."""
-    renamed = part_values.select(*[F.col(p).alias(f"_p_{p}") for p in parts])
-    cond = reduce(lambda a, b: a & b, [F.col(p).eqNullSafe(F.col(f"_p_{p}")) for p in parts])
-    return df.join(renamed, cond, "left_semi")
-
-
 def upsert_hourly(spark: SparkSession, batch_hourly: DataFrame, store: str, keys: list[str],
                   partition_keys: list[str] | None = None) -> None:
     """Merge batch hourly maxima (``keys, rounded_timestamp, price``) into the store at ``store``."""
@@ -67,8 +58,10 @@ def upsert_hourly(spark: SparkSession, batch_hourly: DataFrame, store: str, keys
     merged = merge_hourly_max(touched, batch, [*keys, DAY_COLUMN] if DAY_COLUMN not in keys else keys)
     ensure_checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
-    changed_parts = merged.where("changed").select(*parts).distinct()
-    rewrite = _semi_on(merged, changed_parts, parts).select(*cols, DAY_COLUMN)
+    changed_parts = merged.where("changed").select(*parts).distinct().collect()
+    if not changed_parts:
+        return
+    rewrite = merged.where(partition_filter(changed_parts, parts)).select(*cols, DAY_COLUMN)
     replace_partitions(rewrite, store, parts, spread=True)
 
 
