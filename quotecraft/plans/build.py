@@ -141,12 +141,17 @@ def _sum_checks(profile: DataFrame, checks: list[tuple[str, str, str]]) -> DataF
 
 
 def run_checks(profiles: dict[str, DataFrame], raw_gold: DataFrame, raw_coin: DataFrame, btc_snap: DataFrame,
-               gold_snap: DataFrame, as_of: datetime, zone: str = LOCAL_ZONE) -> DataFrame:
+               gold_snap: DataFrame, as_of: datetime, zone: str = LOCAL_ZONE,
+               freshness: DataFrame | None = None) -> DataFrame:
     """The twelve checks of a transform run as ``check_name, severity, failures, status``.
 
     Staging checks come from the stored hourly profiles; freshness reads only
-    the load-time column of each raw table.
+    the load-time column of each raw table, unless ``freshness`` (rows of
+    ``source_freshness`` for ``bitcoin`` and ``gold``) is already known.
     """
+    if freshness is None:
+        freshness = (quality.source_freshness(raw_coin, "bitcoin", "create_at_bi", as_of)
+                     .unionByName(quality.source_freshness(raw_gold, "gold", "create_at_bi", as_of)))
     coin_checks = _sum_checks(profiles["btc_price_hr"], [
         ("stg_btc_price_not_null", "error", "null_price"),
         ("stg_btc_timestamp_not_null", "error", "null_time"),
@@ -160,8 +165,8 @@ def run_checks(profiles: dict[str, DataFrame], raw_gold: DataFrame, raw_coin: Da
     bad_types = quality.check_accepted_values(
         union_prices(stage_gold(raw_gold, zone), stage_btc(raw_coin, zone)), "type", ["btc", "gold"])
     return quality.quality_report([
-        _freshness_check(quality.source_freshness(raw_coin, "bitcoin", "create_at_bi", as_of), "freshness_bitcoin"),
-        _freshness_check(quality.source_freshness(raw_gold, "gold", "create_at_bi", as_of), "freshness_gold"),
+        _freshness_check(freshness.where(F.col("source") == "bitcoin"), "freshness_bitcoin"),
+        _freshness_check(freshness.where(F.col("source") == "gold"), "freshness_gold"),
         coin_checks,
         gold_checks,
         quality.summarize_rows("type_accepted_values", "error", bad_types),
@@ -183,12 +188,13 @@ def transform_run(spark: SparkSession, raw_gold: DataFrame, raw_coin: DataFrame,
     """Run the whole hourly transform and publish only if no error check fails."""
     fresh = (quality.source_freshness(raw_coin, "bitcoin", "create_at_bi", as_of)
              .unionByName(quality.source_freshness(raw_gold, "gold", "create_at_bi", as_of)))
-    fresh.collect()  # freshness is known before any mart is built
+    fresh_rows = fresh.collect()  # freshness is known before any mart is built
     staging_root = new_run_dir(spark, "build")
     built, profiles = rebuild_with_profiles(spark, raw_gold, raw_coin, staging_root, as_of, zone,
                                             include_union=False)
+    known = spark.createDataFrame([tuple(r) for r in fresh_rows], fresh.schema)
     report_rows = run_checks(profiles, raw_gold, raw_coin, built["btc_price_day_and_hr_change"],
-                             built["gold_price_day_and_hr_change"], as_of, zone).collect()
+                             built["gold_price_day_and_hr_change"], as_of, zone, freshness=known).collect()
     order = {n: i for i, n in enumerate(CHECK_ORDER)}
     report_rows = sorted(report_rows, key=lambda r: order.get(r["check_name"], len(order)))
     report = spark.createDataFrame([tuple(r) for r in report_rows], REPORT)

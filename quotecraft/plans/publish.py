@@ -88,12 +88,13 @@ def export_union_table(spark: SparkSession, root: str, as_of: datetime = RUN_CLO
     Returns the exported combined table as read back from its destination.
     """
     raw_gold, raw_coin = scan_table(spark, root, "raw_gold"), scan_table(spark, root, "raw_coin")
-    (quality.source_freshness(raw_coin, "bitcoin", "create_at_bi", as_of)
-     .unionByName(quality.source_freshness(raw_gold, "gold", "create_at_bi", as_of))).collect()
+    fresh = (quality.source_freshness(raw_coin, "bitcoin", "create_at_bi", as_of)
+             .unionByName(quality.source_freshness(raw_gold, "gold", "create_at_bi", as_of)))
+    known = spark.createDataFrame([tuple(r) for r in fresh.collect()], fresh.schema)
     run = new_run_dir(spark, "export-union")
     built, profiles = rebuild_with_profiles(spark, raw_gold, raw_coin, f"{run}/marts", as_of)
     run_checks(profiles, raw_gold, raw_coin, built["btc_price_day_and_hr_change"],
-               built["gold_price_day_and_hr_change"], as_of).collect()
+               built["gold_price_day_and_hr_change"], as_of, freshness=known).collect()
     dest = f"{run}/sheets/{UNION_DESTINATION}"
     export_csv(built["btc_and_gold_price"].select(*STAGED_COLUMNS), dest)
     return read_export(spark, dest, STAGED)
