@@ -13,6 +13,7 @@ from quotecraft.operators.hourly import SERIES_KEYS
 from quotecraft.operators.staging import filter_before
 from quotecraft.plans import marts
 from quotecraft.plans.publish import alert_rows
+from quotecraft.sources.sinks import materialize
 
 UTC = timezone.utc
 AS_OF = datetime(2026, 1, 26, 5, 10, tzinfo=UTC)
@@ -198,3 +199,9 @@ def test_replay_cut_before_a_time(spark):
     cut = ntz_literal(datetime(2026, 1, 26, 11, 0))
     assert filter_before(hourly, "rounded_timestamp", cut).count() == 3
     assert filter_before(hourly, "rounded_timestamp", cut, strict=True).count() == 2
+
+
+def test_staging_is_published_as_a_view(spark):
+    gold, coin = golden(spark)
+    view = materialize(spark, marts.btc_and_gold_price_mart(gold, coin), "staged_prices_view", "view")
+    assert spark.table("staged_prices_view").count() == view.count() == 9
