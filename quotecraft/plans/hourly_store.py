@@ -19,7 +19,7 @@ from quotecraft.functions.time import LOCAL_ZONE, MICROS_PER_DAY, micros_of_ntz
 from quotecraft.operators.hourly import SERIES_KEYS, hourly_max, merge_hourly_max
 from quotecraft.operators.staging import stage_gold
 from quotecraft.sources.sinks import replace_partitions
-from quotecraft.sources.tables import ensure_checkpoint_dir, partition_filter, table_exists
+from quotecraft.sources.tables import ensure_checkpoint_dir, partition_filter, read_touched, table_exists
 
 DAY_COLUMN = "bucket_day"
 
@@ -51,10 +51,9 @@ def upsert_hourly(spark: SparkSession, batch_hourly: DataFrame, store: str, keys
     if not table_exists(spark, store, store_schema(keys)):
         replace_partitions(batch, store, parts, spread=True)
         return
-    # The partitions one batch touches span its quote times (days, not years),
-    # so they are read here and prune the stored table to those folders only.
-    touched_parts = batch.select(*parts).distinct().collect()
-    touched = spark.read.schema(store_schema(keys)).parquet(store).where(partition_filter(touched_parts, parts))
+    # The partitions one batch touches span its quote times (days, not years):
+    # the stored table is pruned to those folders.
+    touched = read_touched(spark, store, store_schema(keys), batch, parts)
     merged = merge_hourly_max(touched, batch, [*keys, DAY_COLUMN] if DAY_COLUMN not in keys else keys)
     ensure_checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)

@@ -18,7 +18,7 @@ from quotecraft.sources.tables import (
     ensure_checkpoint_dir,
     file_provenance,
     new_run_dir,
-    partition_filter,
+    read_touched,
     scan_table,
     table_exists,
 )
@@ -111,8 +111,7 @@ def land_snapshots(spark: SparkSession, batch: DataFrame, target: str) -> None:
     latest = landing.latest_per_snapshot(batch)
     if table_exists(spark, target, FX_STORED):
         # One key per poll in the batch: the stored scan is pruned to those folders.
-        keys = latest.select("base", "snapshot").collect()
-        touched = spark.read.schema(FX_STORED).parquet(target).where(partition_filter(keys, ["base", "snapshot"]))
+        touched = read_touched(spark, target, FX_STORED, latest, ["base", "snapshot"])
         both = latest.select(*FX_STORED.fieldNames()).unionByName(touched.select(*FX_STORED.fieldNames()))
         latest = landing.latest_per_snapshot(both)
         ensure_checkpoint_dir(spark)

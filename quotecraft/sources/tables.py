@@ -121,3 +121,27 @@ def partition_filter(values: list, parts: list[str]) -> Column:
         out = out | (cond & tail)
     return out
 
+
+# Most partition keys a merge reads to the driver to prune a stored table.
+PRUNE_LIST_LIMIT = 100_000
+
+
+def read_touched(spark: SparkSession, path: str, schema: StructType, keys: DataFrame, parts: list[str],
+                 limit: int = PRUNE_LIST_LIMIT) -> DataFrame:
+    """Rows of the partitioned table at ``path`` whose partition values appear in ``keys``.
+
+    Up to ``limit`` distinct keys (counted first) become a partition filter,
+    so only those folders are listed and read. Beyond it the table is
+    semi-joined with the keys on the executors instead: nothing unbounded is
+    collected to the driver.
+    """
+    distinct = keys.select(*parts).distinct()
+    stored = spark.read.schema(schema).parquet(path)
+    if distinct.count() <= limit:
+        return stored.where(partition_filter(distinct.collect(), parts))
+    renamed = distinct.select(*[F.col(p).alias(f"_k_{p}") for p in parts])
+    cond = F.lit(True)
+    for p in parts:
+        cond = cond & F.col(p).eqNullSafe(F.col(f"_k_{p}"))
+    return stored.join(renamed, cond, "left_semi")
+

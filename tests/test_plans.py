@@ -10,7 +10,7 @@ import pytest
 from quotecraft.plans import landing, monitoring, publish, schedule, transform
 from quotecraft.plans.hourly_store import store_schema
 from quotecraft.sources.sinks import replace_partitions
-from quotecraft.sources.tables import partition_filter
+from quotecraft.sources.tables import partition_filter, read_touched
 
 KEYED = {
     "btc_price_hr": transform.btc_price_hr,
@@ -80,3 +80,15 @@ def test_merge_reads_only_touched_partitions(spark, scratch_dir):
             f.write(b"not a parquet file")
     df = spark.read.schema(schema).parquet(store).where(partition_filter(wanted, ["bucket_day"]))
     assert sorted((r.bucket_day or "") for r in df.collect()) == ["", "2026-01-02"]
+
+
+def test_large_key_lists_fall_back_to_a_distributed_semi_join(spark, scratch_dir):
+    schema = store_schema(["series", "currency", "unit"])
+    rows = [("S", "USD", "/oz", None, float(i), f"2026-01-0{i}") for i in range(1, 4)]
+    store = os.path.join(scratch_dir, "store")
+    replace_partitions(spark.createDataFrame(rows, schema), store, ["bucket_day"])
+    keys = spark.createDataFrame([("2026-01-02",), ("2026-01-03",), ("2026-02-01",)], "bucket_day string")
+    pruned = read_touched(spark, store, schema, keys, ["bucket_day"])
+    joined = read_touched(spark, store, schema, keys, ["bucket_day"], limit=1)
+    assert "Join" not in plan(pruned) and "Join" in plan(joined)
+    assert sorted(r.price for r in pruned.collect()) == sorted(r.price for r in joined.collect()) == [2.0, 3.0]
