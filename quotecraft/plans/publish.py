@@ -23,7 +23,9 @@ from quotecraft.plans.build import rebuild_marts, rebuild_with_profiles, run_che
 from quotecraft.plans.marts import CHANGE_MARTS, RUN_CLOCK
 from quotecraft.schemas import STAGED
 from quotecraft.sources.sinks import export_csv, read_export
-from quotecraft.sources.tables import new_run_dir, scan_table
+from quotecraft.sources.tables import new_run_dir, scan_table, table_exists
+
+SIGNAL = StructType([StructField("dataset", StringType(), True), StructField("at", StringType(), True)])
 
 EXPORT_RESULT = StructType([
     StructField("table_name", StringType(), True),
@@ -73,6 +75,20 @@ def export_tables(spark: SparkSession, manifest: DataFrame, tables: dict[str, Da
     return spark.createDataFrame(results, EXPORT_RESULT)
 
 
+def export_published(spark: SparkSession, publish_root: str, manifest: DataFrame, dest_root: str) -> DataFrame:
+    """Export from the marts of the last transform run that published.
+
+    A run publishes only when no error check fails and then appends a signal
+    row; without one there is nothing fit to export and this raises.
+    """
+    path = f"{publish_root}/_signals"
+    signals = spark.read.schema(SIGNAL).parquet(path) if table_exists(spark, path, SIGNAL) else None
+    if signals is None or not signals.where(F.col("dataset") == "market_marts").take(1):
+        raise RuntimeError(f"no published marts under {publish_root}: the transform has not succeeded")
+    tables = {name: spark.read.parquet(f"{publish_root}/{name}") for name in marts.MART_NAMES}
+    return export_tables(spark, manifest, tables, dest_root)
+
+
 def export_market_tables(spark: SparkSession, root: str, as_of: datetime = RUN_CLOCK) -> DataFrame:
     """Export every mart listed in the run-time manifest, after the marts are rebuilt."""
     raw_gold, raw_coin = scan_table(spark, root, "raw_gold"), scan_table(spark, root, "raw_coin")

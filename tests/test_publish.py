@@ -5,12 +5,21 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from compare import spark_rows
 from quotecraft.plans import marts
 from quotecraft.plans.build import CHECK_ORDER, transform_run
-from quotecraft.plans.publish import alert_rows, alerting_tables, export_tables, route_alerts, send_alerts
+from quotecraft.plans.publish import (
+    alert_rows,
+    alerting_tables,
+    export_published,
+    export_tables,
+    route_alerts,
+    send_alerts,
+)
 from quotecraft.schemas import STAGED
 from quotecraft.sources.sinks import read_export
 from test_golden import AS_OF, coin_rows, gold_rows, golden
@@ -98,3 +107,13 @@ def test_entries_sharing_a_destination_do_not_collide(spark, scratch_dir):
     back = read_export(spark, f"{scratch_dir}/sheets/hourly", "series string, price double, currency string, "
                                                               "unit string, rounded_timestamp timestamp_ntz")
     assert {r.unit for r in back.collect()} == {"/oz"}
+
+
+def test_gated_export_needs_a_published_run(spark, scratch_dir):
+    gold, coin = golden(spark)
+    manifest = spark.createDataFrame([("btc_price_hr", "hourly")], "table_name string, sheet_name string")
+    with pytest.raises(RuntimeError):
+        export_published(spark, f"{scratch_dir}/nothing", manifest, f"{scratch_dir}/sheets")
+    transform_run(spark, gold, coin, f"{scratch_dir}/pub", AS_OF)
+    res = export_published(spark, f"{scratch_dir}/pub", manifest, f"{scratch_dir}/sheets").collect()
+    assert [(r.status, r.rows_exported) for r in res] == [("exported", 4)]
