@@ -18,7 +18,12 @@ HOURLY_COLUMNS = ["series", "price", "currency", "unit", "rounded_timestamp"]
 
 
 def with_hour(staged: DataFrame, ts: str = "timestamp") -> DataFrame:
-    """Add ``rounded_timestamp``: the local time floored to its hour (10:59:59 gives 10:00)."""
+    """Add ``rounded_timestamp``: the local time floored to its hour (10:59:59 gives 10:00).
+
+    Staged rows that already carry it (staged ``with_hour``) are left as they are.
+    """
+    if "rounded_timestamp" in staged.columns:
+        return staged
     return staged.withColumn("rounded_timestamp", floor_hour(F.col(ts)))
 
 

@@ -98,8 +98,9 @@ def rebuild_with_profiles(spark: SparkSession, raw_gold: DataFrame, raw_coin: Da
         return {hourly_name: hourly, snapshot_name: snap}, {hourly_name: profile}
 
     steps = [
-        lambda: chain(stage_btc(raw_coin, zone), "btc_price_hr", marts.btc_change_mart, "btc_price_day_and_hr_change"),
-        lambda: chain(stage_gold(raw_gold, zone), "gold_price_hr", marts.gold_change_mart,
+        lambda: chain(stage_btc(raw_coin, zone, with_hour=True), "btc_price_hr", marts.btc_change_mart,
+                      "btc_price_day_and_hr_change"),
+        lambda: chain(stage_gold(raw_gold, zone, with_hour=True), "gold_price_hr", marts.gold_change_mart,
                       "gold_price_day_and_hr_change"),
     ]
     if include_union:

@@ -75,5 +75,5 @@ def upsert_gold_hourly(spark: SparkSession, raw_batch: DataFrame, store: str, zo
     Keys are series, currency and unit; quotes with no time form the null
     hour of their key.
     """
-    hourly = hourly_max(stage_gold(raw_batch, zone), SERIES_KEYS, keep_null_hour=True)
+    hourly = hourly_max(stage_gold(raw_batch, zone, with_hour=True), SERIES_KEYS, keep_null_hour=True)
     upsert_hourly(spark, hourly, store, SERIES_KEYS)

@@ -41,11 +41,11 @@ def btc_and_gold_price_mart(raw_gold: DataFrame, raw_coin: DataFrame, zone: str
 
 
 def btc_price_hr_mart(raw_coin: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    return hourly_max(stage_btc(raw_coin, zone), SERIES_KEYS).select(*HOURLY_COLUMNS)
+    return hourly_max(stage_btc(raw_coin, zone, with_hour=True), SERIES_KEYS).select(*HOURLY_COLUMNS)
 
 
 def gold_price_hr_mart(raw_gold: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    return hourly_max(stage_gold(raw_gold, zone), SERIES_KEYS).select(*HOURLY_COLUMNS)
+    return hourly_max(stage_gold(raw_gold, zone, with_hour=True), SERIES_KEYS).select(*HOURLY_COLUMNS)
 
 
 def btc_change_mart(btc_hourly: DataFrame, as_of: datetime = RUN_CLOCK, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -63,7 +63,7 @@ def gold_change_mart(gold_hourly: DataFrame, as_of: datetime = RUN_CLOCK, zone:
 def feed_hourly(raw_gold: DataFrame, raw_coin: DataFrame, zone: str = LOCAL_ZONE,
                 keep_null_hour: bool = False) -> DataFrame:
     """Hourly maxima of both feeds keyed by ``type, series, currency, unit``."""
-    staged = union_prices(stage_gold(raw_gold, zone), stage_btc(raw_coin, zone))
+    staged = union_prices(stage_gold(raw_gold, zone, with_hour=True), stage_btc(raw_coin, zone, with_hour=True))
     return hourly_max(staged, FEED_KEYS, keep_null_hour=keep_null_hour)
 
 

@@ -92,7 +92,7 @@ def price_as_of(spark: SparkSession, root: str, at: datetime = LOOKUP_TIME, zone
     end_of_hour = (at.replace(minute=0, second=0, microsecond=0) + timedelta(hours=1)).replace(tzinfo=ZoneInfo(zone))
     bound = int(end_of_hour.timestamp()) + 86_400
     raw = raw.where(F.col("timestamp") < F.lit(bound))
-    hourly = hourly_max(stage_gold(raw, zone), SERIES_KEYS, keep_null_hour=False)
+    hourly = hourly_max(stage_gold(raw, zone, with_hour=True), SERIES_KEYS, keep_null_hour=False)
     found = asof.price_as_of(hourly, SERIES_KEYS, at)
     age = whole_hours_between(ntz_literal(at), F.col("rounded_timestamp"))
     return found.select(*SERIES_KEYS, "rounded_timestamp", "price", age.alias("age_hours"))

@@ -35,8 +35,8 @@ def quote_stream(spark: SparkSession, gold_dir: str, coin_dir: str, gold_pattern
         if max_files_per_trigger:
             r = r.option("maxFilesPerTrigger", max_files_per_trigger)
         return r.parquet(path)
-    gold = stage_gold(read(gold_dir, gold_pattern, schemas.RAW_GOLD), zone)
-    coin = stage_btc(read(coin_dir, coin_pattern, schemas.RAW_COIN), zone)
+    gold = stage_gold(read(gold_dir, gold_pattern, schemas.RAW_GOLD), zone, with_hour=True)
+    coin = stage_btc(read(coin_dir, coin_pattern, schemas.RAW_COIN), zone, with_hour=True)
     return union_prices(gold, coin)
 
 
