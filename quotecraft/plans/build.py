@@ -69,7 +69,8 @@ def hourly_profile(staged: DataFrame, keys: list[str] = SERIES_KEYS) -> DataFram
     return with_hour(staged).groupBy(*keys, "rounded_timestamp").agg(
         F.max("price").alias("price"),
         F.count_if(F.col("price").isNull()).alias("null_price"),
-        F.count_if(F.col("timestamp").isNull()).alias("null_time"),
+        # A quote time is null exactly when its hour is, so the wall time need not be built.
+        F.count_if(F.col("rounded_timestamp").isNull()).alias("null_time"),
         F.count_if(F.col("price") < 0).alias("negative_price"),
     )
 
