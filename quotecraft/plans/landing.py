@@ -7,6 +7,7 @@ the reason it was held back, and nothing is deduplicated on append.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -78,12 +79,22 @@ def quote_file_provenance(spark: SparkSession, root: str) -> DataFrame:
 def ingest(landed: DataFrame, source: str, target: str, quarantine: str) -> None:
     """Append the loadable responses of one feed to its raw table and hold back the rest.
 
-    Two map-only writes; the raw table is created on first append.
+    Each response is labelled and decoded once; the result (bodies dropped)
+    is persisted for the two map-only writes, so bodies are read and parsed
+    a single time. A lost executor recomputes its part from the landed files.
+    The raw table is created on first append; nothing is deduplicated.
     """
-    rows = landing.coin_raw_rows(landed) if source == "coin" else landing.gold_raw_rows(landed)
-    append_raw(rows, target)
-    held = landing.quarantined_responses(landed.where(F.col("source") == source))
-    append_raw(held, quarantine)
+    labelled = (landed.where(F.col("source") == source)
+                .select("response_id", "source", "status",
+                        landing.hold_reason(F.col("status"), F.col("body")).alias("reason"),
+                        F.struct(*landing.raw_columns(source)).alias("row"))
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        append_raw(labelled.where(F.col("reason").isNull()).select("row.*"), target)
+        append_raw(labelled.where(F.col("reason").isNotNull()).select("response_id", "source", "status", "reason"),
+                   quarantine)
+    finally:
+        labelled.unpersist()
 
 
 def ingest_coin_responses(spark: SparkSession, root: str) -> DataFrame:

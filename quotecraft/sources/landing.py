@@ -150,24 +150,31 @@ def stamp_load_time(df: DataFrame, at: Column | None = None, column: str = "crea
     return df.withColumn(column, stamp)
 
 
+def raw_columns(source: str) -> list[Column]:
+    """The raw-table columns of feed ``source`` (``coin`` or ``gold``), computed from a landed row.
+
+    Coin rows are stamped with the fetch second, gold rows with the
+    scheduled run's logical time.
+    """
+    body, fetched = F.col("body"), F.col("fetched_at")
+    if source == "coin":
+        q = F.from_json(body, schemas.COIN_QUOTE)
+        return [query_param(F.col("endpoint"), "fsym").alias("fsym"), q.getField("USD").alias("USD"),
+                q.getField("THB").alias("THB"), load_stamp_second(fetched).alias("create_at_bi")]
+    if source == "gold":
+        q = F.from_json(body, schemas.GOLD_QUOTE)
+        return [*_gold_fields(body, q), scheduled_run_stamp(fetched).alias("create_at_bi")]
+    raise ValueError("source must be 'coin' or 'gold'")
+
+
 def coin_raw_rows(landed: DataFrame) -> DataFrame:
     """Raw coin rows (``fsym, USD, THB, create_at_bi``) from loadable coin responses."""
-    q = F.from_json(F.col("body"), schemas.COIN_QUOTE)
-    return _loadable(landed, "coin").select(
-        query_param(F.col("endpoint"), "fsym").alias("fsym"),
-        q.getField("USD").alias("USD"),
-        q.getField("THB").alias("THB"),
-        load_stamp_second(F.col("fetched_at")).alias("create_at_bi"),
-    )
+    return _loadable(landed, "coin").select(*raw_columns("coin"))
 
 
 def gold_raw_rows(landed: DataFrame) -> DataFrame:
     """Raw gold rows (23 quote fields and ``create_at_bi``) from loadable gold responses."""
-    q = F.from_json(F.col("body"), schemas.GOLD_QUOTE)
-    return _loadable(landed, "gold").select(
-        *_gold_fields(F.col("body"), q),
-        scheduled_run_stamp(F.col("fetched_at")).alias("create_at_bi"),
-    )
+    return _loadable(landed, "gold").select(*raw_columns("gold"))
 
 
 def fx_snapshot_candidates(landed: DataFrame) -> DataFrame:
