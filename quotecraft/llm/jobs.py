@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotecraft.llm.chat import format_conversations, read_conversations
+from quotecraft.llm.decontamination import contained_items
 from quotecraft.llm.langid import fit, identify
+from quotecraft.llm.neardup import near_duplicates
 from quotecraft.llm.packing import pack
 from quotecraft.llm.pii import find_pii, span_list
 from quotecraft.llm.storage import corpus_table
+from quotecraft.llm.warc import read_archives, write_archives
+from quotecraft.sources.tables import new_run_dir
 
 
 def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
@@ -46,3 +50,24 @@ def formatted_conversations(rows: DataFrame) -> DataFrame:
                        F.length("loss_text").cast("long").alias("loss_chars"),
                        F.sha2("loss_text", 256).alias("loss_sha256"),
                        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate class of every document, named by its smallest id."""
+    return near_duplicates(corpus_table(spark, root, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and the share of it that is there."""
+    return contained_items(corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to WARC files and list what the archives hold, as read back from them."""
+    path = f"{new_run_dir(spark, 'archives')}/warc"
+    write_archives(corpus_table(spark, root, "pages"), path)
+    records = read_archives(spark.read.format("binaryFile").load(path), payloads=False)
+    page = lambda urn: F.regexp_extract(urn, "<urn:page:(-?[0-9]+)>", 1).cast("long")
+    return records.where("record_type != 'quarantined'").select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"))

@@ -20,6 +20,7 @@ from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField,
 BUCKETS = 1 << 15
 DIMENSIONS = 8
 BLOCK = 1 << 20
+BATCH = 32
 UNKNOWN = "und"
 # Labelled texts that the model is fitted on, at most.
 TRAINING_ROWS = 4000
@@ -79,7 +80,7 @@ def _snippet(text: str, rng: np.random.Generator) -> str:
     return " ".join(words[at:at + n])
 
 
-def train(texts: Sequence[str], labels: Sequence[str], epochs: int = 6, rate: float = 40.0, seed: int = 0) -> Model:
+def train(texts: Sequence[str], labels: Sequence[str], steps: int = 800, rate: float = 40.0, seed: int = 0) -> Model:
     """Fit a model on labelled texts, a tenth of which only calibrate it.
 
     Texts without letters and null labels are left out. With no labelled text
@@ -97,9 +98,11 @@ def train(texts: Sequence[str], labels: Sequence[str], epochs: int = 6, rate: fl
                 for t, y in seen for x in (t, _snippet(t, rng), _snippet(t, rng)) if has_letter(x)]
     embeddings = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     weights, bias = rng.normal(0, 0.1, (DIMENSIONS, len(languages))), np.zeros(len(languages))
+    # Few texts are seen more often, so that small sets are learned as well.
+    epochs = max(3, -(-steps * BATCH // len(examples)))
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
-        for at in np.array_split(rng.permutation(len(examples)), max(1, len(examples) // 64)):
+        for at in np.array_split(rng.permutation(len(examples)), max(1, len(examples) // BATCH)):
             ids = np.concatenate([examples[i][0][0] for i in at])
             share = np.concatenate([examples[i][0][1] / examples[i][0][1].sum() for i in at])
             starts = np.cumsum([0] + [len(examples[i][0][0]) for i in at])[:-1]
@@ -134,9 +137,13 @@ def _calibrated(model: Model, held: list[tuple[str, str]], rng: np.random.Genera
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS) -> Model:
     """Train on at most ``rows`` labelled texts, drawn by a hash of the text and so the same on each run."""
-    sample = (labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-              .select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-              .orderBy(F.xxhash64("text"), "lang").limit(rows).toPandas())
+    known = (labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
+             .select(F.xxhash64(text).alias("hash"), F.col(text).alias("text"), F.col(lang).alias("lang")))
+    # The cut on the hash is made in the tasks: only the sample itself reaches the driver.
+    share = min(1.0, rows / max(1, known.agg(F.approx_count_distinct("hash")).first()[0]))
+    cut = int(-(1 << 63) + share * ((1 << 64) - 1))
+    sample = known.where(F.col("hash") <= min(cut, (1 << 63) - 1)).distinct().toPandas()
+    sample = sample.sort_values(["hash", "lang"]).head(rows)
     return train(sample["text"].tolist(), sample["lang"].tolist())
 
 
