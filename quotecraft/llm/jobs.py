@@ -10,8 +10,10 @@ from quotecraft.llm.decontamination import contained_items
 from quotecraft.llm.langid import fit, identify
 from quotecraft.llm.neardup import near_duplicates
 from quotecraft.llm.packing import pack
+from quotecraft.llm.perplexity import rate_quality
 from quotecraft.llm.pii import find_pii, span_list
 from quotecraft.llm.storage import corpus_table
+from quotecraft.llm.vectors import near_vectors
 from quotecraft.llm.warc import read_archives, write_archives
 from quotecraft.sources.tables import new_run_dir
 
@@ -71,3 +73,15 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     return records.where("record_type != 'quarantined'").select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How unlike trusted text each document reads; those labelled good and not toxic are trusted."""
+    trusted = corpus_table(spark, root, "labels").where("quality = 1 and toxic = 0")
+    return rate_quality(corpus_table(spark, root, "documents"), trusted)
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and component of every embedding; the smallest id of a component is kept."""
+    found = near_vectors(corpus_table(spark, root, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

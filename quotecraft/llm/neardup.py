@@ -181,7 +181,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    "texts")
     pairs = stored(_candidates(texts), "candidates")
     ends = pairs.select(F.col("a").alias("id")).unionAll(pairs.select(F.col("b").alias("id"))).distinct()
-    held = stored(rows.join(ends, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
+    # Merged at every size, so that the plan of a trial run is that of the full corpus.
+    held = stored(rows.join(ends.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
     # First each document with the one it shares most sketches with; that connects most of a large group.
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b"))
     links = stored(_linked(best, held, similarity), "links")
