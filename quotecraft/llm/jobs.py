@@ -10,6 +10,7 @@ from quotecraft.llm.decontamination import contained_items
 from quotecraft.llm.langid import fit, identify
 from quotecraft.llm.neardup import near_duplicates
 from quotecraft.llm.packing import pack
+from quotecraft.llm.passages import remove_repeats
 from quotecraft.llm.perplexity import rate_quality
 from quotecraft.llm.pii import find_pii, span_list
 from quotecraft.llm.storage import corpus_table
@@ -85,3 +86,9 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and component of every embedding; the smallest id of a component is kept."""
     found = near_vectors(corpus_table(spark, root, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the passages that earlier ones hold, as sizes and a digest."""
+    left = remove_repeats(corpus_table(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
