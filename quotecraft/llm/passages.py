@@ -10,7 +10,6 @@ the edges of a repeated passage, are compared string by string.
 
 from __future__ import annotations
 
-import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -18,15 +17,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from quotecraft.llm.storage import stored
 
 LENGTH = 50
 TRIGGER = 16
 WINDOW = LENGTH - TRIGGER + 1
-SEGMENT = 1 << 22
-PLACE_BITS = np.uint64(23)
+SEGMENT = 1 << 20
 PLACES = np.uint64((1 << 23) - 1)
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
