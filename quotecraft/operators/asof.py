@@ -14,6 +14,9 @@ null quotes, and ignores rows whose ordering value is null, which is how an
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -110,9 +113,15 @@ def combine_points(anchor_points: DataFrame, current: DataFrame, previous: DataF
     """Put the per-key base, current and previous lookups side by side.
 
     An inner join on the keys: a key missing from any input gives no row, as
-    a cross join of one-row relations would for a single series.
+    a cross join of one-row relations would for a single series. Null keys
+    match each other.
     """
-    return anchor_points.join(current, on=keys, how="inner").join(previous, on=keys, how="inner")
+    out = anchor_points
+    for other in (current, previous):
+        named = other.withColumnsRenamed({k: f"_{k}" for k in keys})
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+        out = out.join(named, same).drop(*[f"_{k}" for k in keys])
+    return out
 
 
 def hourly_changes(hourly: DataFrame, keys: list[str], precision: int = 5, on_error: str = "null") -> DataFrame:

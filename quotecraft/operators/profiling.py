@@ -45,9 +45,10 @@ def load_delay_seconds(raw_gold: DataFrame) -> F.Column:
 def late_loads(raw_gold: DataFrame, threshold_seconds: int = 7200) -> DataFrame:
     """Quotes loaded more than ``threshold_seconds`` after they were quoted, one row per copy."""
     delay = load_delay_seconds(raw_gold)
-    return (raw_gold.where(F.col("timestamp").isNotNull())
-            .select("symbol", "currency", "timestamp", "create_at_bi", delay.alias("delay_seconds"))
-            .where(F.col("delay_seconds") > threshold_seconds))
+    # Compared in microseconds: the whole seconds reported hide a fraction beyond the threshold.
+    late = F.unix_micros("create_at_bi") - epoch_micros(F.col("timestamp")) > F.lit(threshold_seconds * 1_000_000)
+    return (raw_gold.where(F.col("timestamp").isNotNull() & late)
+            .select("symbol", "currency", "timestamp", "create_at_bi", delay.alias("delay_seconds")))
 
 
 def load_latency_quantiles(raw_gold: DataFrame, group: str = "metal",
@@ -79,10 +80,15 @@ def approx_active_series(staged_days: DataFrame, rsd: float = 0.01) -> DataFrame
 def repeated_rows(df: DataFrame, report: list[str]) -> DataFrame:
     """Groups of rows equal in every column (null matching null) that occur more than once.
 
-    Returns the ``report`` columns of each group and ``copies``. Grouping on
-    all columns is a partial aggregate: repeats are counted map-side first.
+    Returns the ``report`` columns of each group and ``copies``. Almost all
+    rows are distinct, so a 64-bit hash of each is counted first; only rows
+    whose hash repeats are shuffled in full, and grouping them by all columns
+    removes chance matches.
     """
     cols = df.columns
-    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    hashed = df.withColumn("_hash", F.xxhash64(*cols))
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    return (hashed.join(again, "_hash", "left_semi")
+            .groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
             .select(*report, "copies"))

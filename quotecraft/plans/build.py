@@ -10,10 +10,8 @@ Order of work:
 4. both change snapshots, computed from the written hourly marts;
 5. twelve checks: error checks summed from the profiles, warning checks on
    the snapshots and on freshness;
-6. publish only when no check has status ``error``: the small marts are
-   copied from the staging folder, the combined table (as large as the raw
-   data) is written once straight to its published place, and a signal row
-   tells the export job that fresh marts exist.
+6. publish only when no check has status ``error``: the marts are copied from
+   the staging folder and a signal row tells the export job that they are fresh.
 """
 
 from __future__ import annotations
@@ -29,7 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from quotecraft.functions.time import LOCAL_ZONE
 from quotecraft.operators import quality
 from quotecraft.operators.hourly import HOURLY_COLUMNS, SERIES_KEYS, order_by_hour, with_hour
-from quotecraft.operators.staging import stage_btc, stage_gold, union_prices
+from quotecraft.operators.staging import stage_btc, stage_gold
 from quotecraft.plans import marts
 from quotecraft.plans.marts import RUN_CLOCK
 from quotecraft.sources.sinks import append_raw, materialize, replace_table
@@ -142,8 +140,8 @@ def _sum_checks(profile: DataFrame, checks: list[tuple[str, str, str]]) -> DataF
     return stacked.withColumn("status", quality.check_status(F.col("failures"), F.col("severity")))
 
 
-def run_checks(profiles: dict[str, DataFrame], raw_gold: DataFrame, raw_coin: DataFrame, btc_snap: DataFrame,
-               gold_snap: DataFrame, as_of: datetime, zone: str = LOCAL_ZONE,
+def run_checks(profiles: dict[str, DataFrame], raw_gold: DataFrame, raw_coin: DataFrame, union: DataFrame,
+               btc_snap: DataFrame, gold_snap: DataFrame, as_of: datetime, zone: str = LOCAL_ZONE,
                freshness: DataFrame | None = None) -> DataFrame:
     """The twelve checks of a transform run as ``check_name, severity, failures, status``.
 
@@ -163,9 +161,7 @@ def run_checks(profiles: dict[str, DataFrame], raw_gold: DataFrame, raw_coin: Da
         ("stg_gold_timestamp_not_null", "error", "null_time"),
         ("gold_price_non_negative", "error", "negative_price"),
     ])
-    # The feed type is a constant of each staging branch, so this folds to an empty relation.
-    bad_types = quality.check_accepted_values(
-        union_prices(stage_gold(raw_gold, zone), stage_btc(raw_coin, zone)), "type", ["btc", "gold"])
+    bad_types = quality.check_accepted_values(union, "type", ["btc", "gold"])
     return quality.quality_report([
         _freshness_check(freshness.where(F.col("source") == "bitcoin"), "freshness_bitcoin"),
         _freshness_check(freshness.where(F.col("source") == "gold"), "freshness_gold"),
@@ -192,10 +188,9 @@ def transform_run(spark: SparkSession, raw_gold: DataFrame, raw_coin: DataFrame,
              .unionByName(quality.source_freshness(raw_gold, "gold", "create_at_bi", as_of)))
     fresh_rows = fresh.collect()  # freshness is known before any mart is built
     staging_root = new_run_dir(spark, "build")
-    built, profiles = rebuild_with_profiles(spark, raw_gold, raw_coin, staging_root, as_of, zone,
-                                            include_union=False)
+    built, profiles = rebuild_with_profiles(spark, raw_gold, raw_coin, staging_root, as_of, zone)
     known = spark.createDataFrame([tuple(r) for r in fresh_rows], fresh.schema)
-    report_rows = run_checks(profiles, raw_gold, raw_coin, built["btc_price_day_and_hr_change"],
+    report_rows = run_checks(profiles, raw_gold, raw_coin, built["btc_and_gold_price"], built["btc_price_day_and_hr_change"],
                              built["gold_price_day_and_hr_change"], as_of, zone, freshness=known).collect()
     order = {n: i for i, n in enumerate(CHECK_ORDER)}
     report_rows = sorted(report_rows, key=lambda r: order.get(r["check_name"], len(order)))
@@ -203,13 +198,13 @@ def transform_run(spark: SparkSession, raw_gold: DataFrame, raw_coin: DataFrame,
     published = not any(r["status"] == "error" for r in report_rows)
     if not published:
         return BuildResult(report, False, built)
-    publish = {**built, "btc_and_gold_price": marts.btc_and_gold_price_mart(raw_gold, raw_coin, zone)}
 
     def copy(name: str, df: DataFrame):
-        return lambda: replace_table(df, f"{publish_root}/{name}")
+        order = order_by_hour(df) if name in ("btc_price_hr", "gold_price_hr") else None
+        return lambda: replace_table(df, f"{publish_root}/{name}", order)
 
-    run_concurrently([copy(n, df) for n, df in publish.items()])
-    out = {name: spark.read.parquet(f"{publish_root}/{name}") for name in publish}
+    run_concurrently([copy(n, df) for n, df in built.items()])
+    out = {name: spark.read.parquet(f"{publish_root}/{name}") for name in built}
     signal_update(spark, f"{publish_root}/_signals", "market_marts", datetime.now(timezone.utc))
     return BuildResult(report, True, out)
 

@@ -8,8 +8,10 @@ through the Spark driver.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import datetime
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ from quotecraft.schemas import STAGED
 from quotecraft.sources.sinks import export_csv, read_export
 from quotecraft.sources.tables import new_run_dir, scan_table, table_exists
 
+log = logging.getLogger(__name__)
+
 SIGNAL = StructType([StructField("dataset", StringType(), True), StructField("at", StringType(), True)])
 
 EXPORT_RESULT = StructType([
@@ -41,6 +45,11 @@ ALERT_ROW = StructType([StructField(n, StringType(), True) for n in
 UNION_DESTINATION = "bitcoin_and_gold_price"
 
 
+def folder_name(sheet: str) -> str:
+    """A destination's name as one folder: no name can reach another export or the parent."""
+    return quote(sheet, safe=" ").replace(".", "%2E") or "%"
+
+
 def export_tables(spark: SparkSession, manifest: DataFrame, tables: dict[str, DataFrame],
                   dest_root: str) -> DataFrame:
     """Copy each listed table to its named destination, replacing earlier content.
@@ -57,9 +66,10 @@ def export_tables(spark: SparkSession, manifest: DataFrame, tables: dict[str, Da
         if df is None or sheet is None:
             return (name, sheet, "failed", None)
         try:
-            export_csv(df, f"{dest_root}/{sheet}")
+            export_csv(df, f"{dest_root}/{folder_name(sheet)}")
             return (name, sheet, "exported", df.count())
         except Exception:
+            log.exception("export of %s to %r failed", name, sheet)
             return (name, sheet, "failed", None)
 
     # Destinations are written concurrently; entries sharing one are written in turn.
@@ -109,7 +119,7 @@ def export_union_table(spark: SparkSession, root: str, as_of: datetime = RUN_CLO
     known = spark.createDataFrame([tuple(r) for r in fresh.collect()], fresh.schema)
     run = new_run_dir(spark, "export-union")
     built, profiles = rebuild_with_profiles(spark, raw_gold, raw_coin, f"{run}/marts", as_of)
-    run_checks(profiles, raw_gold, raw_coin, built["btc_price_day_and_hr_change"],
+    run_checks(profiles, raw_gold, raw_coin, built["btc_and_gold_price"], built["btc_price_day_and_hr_change"],
                built["gold_price_day_and_hr_change"], as_of, freshness=known).collect()
     dest = f"{run}/sheets/{UNION_DESTINATION}"
     export_csv(built["btc_and_gold_price"].select(*STAGED_COLUMNS), dest)
@@ -141,11 +151,8 @@ def alert_rows(snapshot: DataFrame, table_name: str) -> DataFrame:
 
 
 def route_alerts(alerts: DataFrame, allowed: DataFrame) -> DataFrame:
-    """Keep alert rows whose ``table_name`` column is allowed.
-
-    ``allowed`` is bounded by the number of change marts, so it is broadcast.
-    """
-    return alerts.join(F.broadcast(allowed), "table_name", "left_semi")
+    """Keep alert rows whose ``table_name`` column is allowed."""
+    return alerts.join(allowed, "table_name", "left_semi")
 
 
 def send_alerts(alerts: DataFrame, notifier: Callable[[Row], None]) -> None:
@@ -156,8 +163,14 @@ def send_alerts(alerts: DataFrame, notifier: Callable[[Row], None]) -> None:
     alerts.foreachPartition(deliver)
 
 
-def send_price_alerts(spark: SparkSession, root: str, as_of: datetime = RUN_CLOCK) -> DataFrame:
-    """Alert rows for every allowed change-snapshot mart at ``as_of``.
+def log_alert(row: Row) -> None:
+    """The notifier used when none is given: one log line per alert, on the executor."""
+    log.info("%s", row.asDict())
+
+
+def send_price_alerts(spark: SparkSession, root: str, as_of: datetime = RUN_CLOCK,
+                      notifier: Callable[[Row], None] = log_alert) -> DataFrame:
+    """Hand an alert row to ``notifier`` for every allowed change-snapshot mart at ``as_of``; returns the rows.
 
     An empty snapshot gives no rows and is not an error.
     """
@@ -177,4 +190,5 @@ def send_price_alerts(spark: SparkSession, root: str, as_of: datetime = RUN_CLOC
     out = rows[0]
     for more in rows[1:]:
         out = out.unionByName(more)
+    send_alerts(out, notifier)
     return out

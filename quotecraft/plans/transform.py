@@ -146,8 +146,7 @@ def check_staged_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 def check_accepted_types(spark: SparkSession, root: str) -> DataFrame:
     """Error test: every combined row has type 'btc' or 'gold'; one row per other value."""
-    union = marts.btc_and_gold_price_mart(_gold(spark, root), _coin(spark, root))
-    return quality.check_accepted_values(union, "type", ["btc", "gold"]).select("type", F.col("n").cast("long"))
+    return quality.check_accepted_values(btc_and_gold_price(spark, root), "type", ["btc", "gold"]).select("type", F.col("n").cast("long"))
 
 
 def check_gold_non_negative(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +164,9 @@ def check_hour_gap(spark: SparkSession, root: str, as_of: datetime = RUN_CLOCK)
 
 def check_anchor_hour(spark: SparkSession, root: str, as_of: datetime = RUN_CLOCK) -> DataFrame:
     """Warning test: the coin open lies in hour 0 UTC and the gold close in hour 3 local."""
-    btc, gold = _snapshots(spark, root, as_of)
+    run = new_run_dir(spark, "snapshots")
+    btc, gold = (materialize(spark, df, name, "table", run)
+                 for name, df in zip(marts.CHANGE_MARTS, _snapshots(spark, root, as_of), strict=True))
     b = quality.check_anchor_hour(btc, "open_time", 0, zone=LOCAL_ZONE).select(
         "type", *SERIES_KEYS, F.col("open_time").alias("anchor_time"))
     g = quality.check_anchor_hour(gold, "close_time", 3).select(

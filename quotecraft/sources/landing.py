@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, MapType, StringType, StructField, StructType
 
 from quotecraft import schemas
 from quotecraft.functions.text import query_param
@@ -17,6 +17,8 @@ from quotecraft.functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_
 
 # Text a vendor puts in a 403 body when the monthly request quota is used up.
 QUOTA_TEXT = "Monthly API quota exceeded"
+FX_HEAD = StructType([schemas.FX_BODY["timestamp"], schemas.FX_BODY["base"]])
+FX_RATE_TEXTS = StructType([StructField("rates", MapType(StringType(), StringType()), True)])
 
 
 def outcome(status: Column, body: Column) -> Column:
@@ -32,15 +34,18 @@ def classify_responses(df: DataFrame, status: str = "status", body: str = "body"
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the body is one complete JSON object.
+    """True when the body is one complete JSON object, whatever blanks surround it.
 
-    ``json_object_keys`` is null for truncated text, HTML and bare values;
-    the brace checks reject trailing text after a closed object.
+    Inside brackets, text after the object would be a second element or an
+    error, so exactly one element means that nothing follows.
     """
-    trimmed = F.trim(body)
-    return (F.json_object_keys(body).isNotNull()
-            & F.startswith(trimmed, F.lit("{"))
-            & F.endswith(trimmed, F.lit("}")))
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(alone & body.rlike(r"^\s*\{"), F.lit(False))
+
+
+def json_object(body: Column) -> Column:
+    """The body if it is one complete JSON object, else null."""
+    return F.when(is_json_object(body), body)
 
 
 def hold_reason(status: Column, body: Column) -> Column:
@@ -48,7 +53,7 @@ def hold_reason(status: Column, body: Column) -> Column:
     label = outcome(status, body)
     return (F.when(label == "quota", F.lit("quota"))
              .when(label == "error", F.lit("error"))
-             .when(~F.coalesce(is_json_object(body), F.lit(False)), F.lit("malformed")))
+             .when(~is_json_object(body), F.lit("malformed")))
 
 
 def quarantined_responses(landed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -59,17 +64,29 @@ def quarantined_responses(landed: DataFrame, extra: tuple[str, ...] = ()) -> Dat
             .where(F.col("reason").isNotNull()))
 
 
+def finite(number: Column) -> Column:
+    """A double, null when it is not a number or infinite: JSON has neither."""
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
+
+
 def member(body: Column, parsed: Column, name: str, kind) -> Column:
     """Member ``name`` of a decoded body, null when its JSON value has the wrong kind.
 
     ``from_json`` already nulls numbers that do not fit; for text members it
     would keep a number or an object as its JSON text, so those are only kept
-    when the member's value is written as a JSON string.
+    when the member itself is a JSON string.
     """
     value = parsed.getField(name)
     if isinstance(kind, StringType):
-        return F.when(body.rlike(rf'"{name}"\s*:\s*"'), value)
-    return value
+        own = F.try_variant_get(F.try_parse_json(body), f"$.{name}", "variant")
+        return F.when(F.schema_of_variant(own) == "STRING", value)
+    return finite(value) if isinstance(kind, DoubleType) else value
+
+
+def fx_rates(body: Column) -> Column:
+    """The nested rate map of an exchange-rate body; a rate that is no number is null by itself."""
+    texts = F.from_json(body, FX_RATE_TEXTS).getField("rates")
+    return F.transform_values(texts, lambda _, rate: finite(rate.try_cast("double")))
 
 
 def _gold_fields(body: Column, parsed: Column) -> list[Column]:
@@ -90,12 +107,12 @@ def decode_coin_quotes(landed: DataFrame) -> DataFrame:
     Member names are matched case-sensitively, so a body keyed ``usd`` gives a
     null ``USD``; numbers without a decimal point are read as doubles.
     """
-    q = F.from_json(F.col("body"), schemas.COIN_QUOTE)
+    q = F.from_json(json_object(F.col("body")), schemas.COIN_QUOTE)
     return _ok(landed, "coin").select(
         "response_id",
         query_param(F.col("endpoint"), "fsym").alias("fsym"),
-        q.getField("USD").alias("USD"),
-        q.getField("THB").alias("THB"),
+        finite(q.getField("USD")).alias("USD"),
+        finite(q.getField("THB")).alias("THB"),
     )
 
 
@@ -105,20 +122,20 @@ def decode_gold_quotes(landed: DataFrame) -> DataFrame:
     A wrong-typed member nulls only its own column; a body that is not an
     object nulls them all.
     """
-    q = F.from_json(F.col("body"), schemas.GOLD_QUOTE)
-    return _ok(landed, "gold").select("response_id", *_gold_fields(F.col("body"), q))
+    body = json_object(F.col("body"))
+    return _ok(landed, "gold").select("response_id", *_gold_fields(body, F.from_json(body, schemas.GOLD_QUOTE)))
 
 
 def decode_fx_rates(landed: DataFrame) -> DataFrame:
     """Each good exchange-rate response with its base, quote time and full rate map."""
-    q = F.from_json(F.col("body"), schemas.FX_BODY)
+    body = json_object(F.col("body"))
+    q = F.from_json(body, FX_HEAD)
     return _ok(landed, "fx").select(
         "response_id",
         q.getField("timestamp").alias("timestamp"),
-        member(F.col("body"), q, "base", StringType()).alias("base"),
-        q.getField("rates").alias("rates"),
-        F.size(q.getField("rates")).alias("n_rates"),
-    ).withColumn("n_rates", F.when(F.col("rates").isNotNull(), F.col("n_rates")))
+        member(body, q, "base", StringType()).alias("base"),
+        fx_rates(body).alias("rates"),
+    ).withColumn("n_rates", F.when(F.col("rates").isNotNull(), F.size("rates")))
 
 
 def load_stamp_second(fetched_at: Column) -> Column:
@@ -159,8 +176,8 @@ def raw_columns(source: str) -> list[Column]:
     body, fetched = F.col("body"), F.col("fetched_at")
     if source == "coin":
         q = F.from_json(body, schemas.COIN_QUOTE)
-        return [query_param(F.col("endpoint"), "fsym").alias("fsym"), q.getField("USD").alias("USD"),
-                q.getField("THB").alias("THB"), load_stamp_second(fetched).alias("create_at_bi")]
+        return [query_param(F.col("endpoint"), "fsym").alias("fsym"), finite(q.getField("USD")).alias("USD"),
+                finite(q.getField("THB")).alias("THB"), load_stamp_second(fetched).alias("create_at_bi")]
     if source == "gold":
         q = F.from_json(body, schemas.GOLD_QUOTE)
         return [*_gold_fields(body, q), scheduled_run_stamp(fetched).alias("create_at_bi")]
@@ -183,7 +200,7 @@ def fx_snapshot_candidates(landed: DataFrame) -> DataFrame:
     The key is the fetch time in UTC written ``yyyy-MM-dd_HH-mm-ss``: no
     colons, so it is safe as a folder name on every file system.
     """
-    q = F.from_json(F.col("body"), schemas.FX_BODY)
+    q = F.from_json(F.col("body"), FX_HEAD)
     second = load_stamp_second(F.col("fetched_at"))
     return (_loadable(landed, "fx")
             .select(
@@ -191,7 +208,7 @@ def fx_snapshot_candidates(landed: DataFrame) -> DataFrame:
                 member(F.col("body"), q, "base", StringType()).alias("base"),
                 utc_key(second).alias("snapshot"),
                 q.getField("timestamp").alias("timestamp"),
-                q.getField("rates").alias("rates"),
+                fx_rates(F.col("body")).alias("rates"),
                 second.alias("create_at_bi"))
             .where(F.col("base").isNotNull()))
 

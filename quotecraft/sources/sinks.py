@@ -54,11 +54,18 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str, root:
     return spark.read.parquet(path)
 
 
+# Texts keep their outer blanks, times their microseconds, and quotes are doubled.
+CSV_EXACT = {
+    "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"',
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def export_csv(df: DataFrame, destination: str) -> None:
     """Write a table to a destination with a header row, replacing earlier content."""
-    df.write.mode("overwrite").option("header", True).csv(destination)
+    df.write.mode("overwrite").options(**CSV_EXACT).csv(destination)
 
 
 def read_export(spark: SparkSession, destination: str, schema) -> DataFrame:
     """Read an exported table back with its known schema."""
-    return spark.read.schema(schema).option("header", True).csv(destination)
+    return spark.read.schema(schema).options(**CSV_EXACT, multiLine=True).csv(destination)

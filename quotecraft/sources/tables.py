@@ -40,7 +40,12 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     schema = KNOWN_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    try:
+        return reader.parquet(table_path(root, name))
+    except AnalysisException as e:
+        if "://" not in root or e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return reader.parquet(os.path.join(root, name))
 
 
 def file_provenance(df: DataFrame, column: str = "file_name") -> DataFrame:

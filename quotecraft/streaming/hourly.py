@@ -31,10 +31,10 @@ def quote_stream(spark: SparkSession, gold_dir: str, coin_dir: str, gold_pattern
                  max_files_per_trigger: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     """Staged quotes of both feeds as one stream of new raw files."""
     def read(path: str, pattern: str, schema):
-        r = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+        r = spark.readStream.schema(schema)
         if max_files_per_trigger:
             r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-        return r.parquet(path)
+        return r.parquet(f"{path.rstrip('/')}/{pattern}")
     gold = stage_gold(read(gold_dir, gold_pattern, schemas.RAW_GOLD), zone, with_hour=True)
     coin = stage_btc(read(coin_dir, coin_pattern, schemas.RAW_COIN), zone, with_hour=True)
     return union_prices(gold, coin)

@@ -28,10 +28,11 @@ MAX_FILES_PER_BATCH = 1000
 def landed_stream(spark: SparkSession, landing_dir: str, pattern: str = LANDED_FILES,
                   max_files_per_trigger: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     """Landed responses as a stream of new files, read with the fixed landing schema."""
-    reader = spark.readStream.schema(schemas.LANDED).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schemas.LANDED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    # In the path, the pattern also matches tables stored as folders of part files.
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{pattern}")
 
 
 def _file_sink(df: DataFrame, target: str, checkpoint: str, available_now: bool) -> StreamingQuery:
