@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, IntegerType, LongType, StructField, StructType
 
 from quotecraft.llm.storage import stored
 
@@ -25,20 +26,32 @@ LENGTH = 50
 TRIGGER = 16
 WINDOW = LENGTH - TRIGGER + 1
 SEGMENT = 1 << 20
+# Phrases that a task compares among themselves before it sends them on.
+GROUP_ROWS = 1 << 19
+# Look-ups are dealt over this many times the usual partitions, since rows take more memory unpacked.
+SPREAD = 2
+# A trigger with more different phrases than this in one task is looked at string by string.
+CROWDED = 8
+# Stands for the length of a phrase that only marks its trigger as open; real ones are shorter.
+MARK = 255
 PLACES = np.uint64((1 << 23) - 1)
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype="uint64") | np.uint64(1)
 
 
+@lru_cache(maxsize=1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the factor and of its inverse for the longest stretch that is hashed at once."""
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(SEGMENT + LENGTH, x, "uint64"))) for x in (FACTOR, INVERSE))
+
+
 class Hashes:
     """Hashes of any stretch of a byte string, from prefix sums."""
 
     def __init__(self, raw: np.ndarray):
-        n = len(raw) + 1
-        power = np.cumprod(np.append(np.uint64(1), np.full(n - 1, FACTOR, "uint64")))
-        self.sums = np.append(np.uint64(0), np.cumsum(VALUES[raw] * power[:-1]))
-        self.back = np.cumprod(np.append(np.uint64(1), np.full(n - 1, INVERSE, "uint64")))
+        power, self.back = _powers()
+        self.sums = np.append(np.uint64(0), np.cumsum(VALUES[raw] * power[:len(raw)]))
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         h = (self.sums[end] - self.sums[start]) * self.back[start]
@@ -70,9 +83,12 @@ def phrases(raw: np.ndarray, ends: np.ndarray) -> pd.DataFrame:
                          "phrase": hashes.of(first, last + LENGTH).view("int64"), "first": first, "last": last})
 
 
-def _settled(rows: pd.DataFrame) -> np.ndarray:
-    """Which phrases a document with a smaller id holds as well."""
-    return (rows["doc"] > rows.groupby(["trigger", "phrase"])["doc"].transform("min")).to_numpy()
+PHRASE, STRING = ["trigger", "phrase"], ["trigger"]
+
+
+def _settled(rows: pd.DataFrame, keys: list[str]) -> np.ndarray:
+    """Which rows have the keys of a document with a smaller id."""
+    return (rows["doc"] > rows.groupby(keys, sort=False)["doc"].transform("min")).to_numpy()
 
 
 def _segments(texts: Iterator[tuple[int, bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -118,63 +134,99 @@ def _unpacked(data: bytes) -> pd.DataFrame:
 
 
 SPANS = StructType([StructField("doc", LongType()), StructField("first", IntegerType()), StructField("last", IntegerType()),
-                    StructField("trigger", LongType())])
+                    StructField("open", BooleanType())])
 
 
 def _span_rows(rows: pd.DataFrame, open_: bool) -> pd.DataFrame:
-    out = rows[["doc", "first", "last"]].copy()
-    out["trigger"] = rows["trigger"].astype("Int64") if open_ else pd.Series(pd.NA, rows.index, "Int64")
-    return out
+    return rows[["doc", "first", "last"]].assign(open=open_)
+
+
+def _unlike(rows: pd.DataFrame) -> np.ndarray:
+    """Which phrases share their trigger with a different one of another document."""
+    same = rows.groupby("trigger", sort=False)
+    return np.logical_and.reduce([same[c].transform("min") != same[c].transform("max") for c in ("phrase", "doc")])
+
+
+def _sharded(rows: pd.DataFrame, keys: np.ndarray, shards: int, settled: np.ndarray, open_: np.ndarray) -> pd.DataFrame:
+    """Phrases by shard of their key; those that need no look-up lie below zero if repeated and from ``shards`` on if open."""
+    shard = keys % shards
+    shard[settled] -= shards
+    shard[open_] += shards
+    order = np.argsort(shard, kind="stable")
+    cuts = np.append(np.flatnonzero(np.diff(shard[order], prepend=-shards - 1)), len(order))
+    return pd.DataFrame([(int(shard[order[a]]), _packed(rows.iloc[order[a:b]])) for a, b in zip(cuts[:-1], cuts[1:], strict=True)],
+                        columns=["shard", "phrases"])
+
+
+def _groups(found: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Neighbouring tables joined until they have ``GROUP_ROWS`` rows."""
+    held: list[pd.DataFrame] = []
+    size = 0
+    for rows in found:
+        held.append(rows)
+        size += len(rows)
+        if size >= GROUP_ROWS:
+            yield pd.concat(held, ignore_index=True)
+            held, size = [], 0
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+SHARDS = StructType([StructField("shard", IntegerType()), StructField("phrases", BinaryType())])
 
 
 def _parse(docs: DataFrame, shards: int) -> DataFrame:
     """Phrases of all documents by shard of their trigger.
 
     A phrase that a task meets in several documents is sent once, for the
-    smallest; the others are known to be repeated (shards below zero).
+    smallest; the others are known to be repeated. A trigger with many
+    different phrases, as where a common passage begins, is known to be open:
+    one mark tells the other tasks, so no trigger gathers all its phrases.
     """
 
+    def found(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        texts = ((d, (t or "").encode("utf-8", "replace")) for d, t in zip(batch["doc"], batch["text"], strict=True))
+        for raw, ends, docs_, shift in _segments(texts):
+            rows = phrases(raw, ends)
+            part = np.searchsorted(ends, rows["first"], "right")
+            yield rows.assign(doc=docs_[part], first=rows["first"] + shift[part], last=rows["last"] + shift[part])
+
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = ((d, (t or "").encode("utf-8", "replace")) for d, t in zip(batch["doc"], batch["text"], strict=True))
-            found = []
-            for raw, ends, docs_, shift in _segments(texts):
-                rows = phrases(raw, ends)
-                part = np.searchsorted(ends, rows["first"], "right")
-                found.append(rows.assign(doc=docs_[part], first=rows["first"] + shift[part], last=rows["last"] + shift[part]))
-            if not found:
-                continue
-            rows = pd.concat(found, ignore_index=True)
-            shard = rows["trigger"].to_numpy() % shards
-            shard[_settled(rows)] -= shards
-            order = np.argsort(shard, kind="stable")
-            cuts = np.append(np.flatnonzero(np.diff(shard[order], prepend=-shards - 1)), len(order))
-            yield pd.DataFrame([(int(shard[order[a]]), _packed(rows.iloc[order[a:b]]))
-                                for a, b in zip(cuts[:-1], cuts[1:], strict=True)], columns=["shard", "phrases"])
-
-    return docs.mapInPandas(parse, StructType([StructField("shard", IntegerType()), StructField("phrases", BinaryType())]))
-
-
-def _look_up(parsed: DataFrame, shards: int) -> DataFrame:
-    """Repeated phrases, and with their trigger those that need a closer look."""
+            for rows in _groups(found(batch)):
+                settled = _settled(rows, PHRASE)
+                new = rows[~settled]
+                crowded = new[(new.groupby("trigger")["doc"].transform("size") > CROWDED).to_numpy()]
+                crowded = crowded[_unlike(crowded)]
+                marks = crowded.drop_duplicates("trigger")
+                open_ = np.zeros(len(rows) + len(marks), bool)
+                open_[crowded.index] = True
+                rows = pd.concat([rows, marks.assign(last=marks["first"] + MARK)], ignore_index=True)
+                yield _sharded(rows, rows["trigger"].to_numpy(), shards, np.append(settled, np.zeros(len(marks), bool)), open_)
+
+    return docs.mapInPandas(parse, SHARDS)
+
+
+def _look_up(parsed: DataFrame, shards: int, keys: list[str]) -> DataFrame:
+    """Repeated phrases or strings, and as open the phrases that need a closer look."""
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[int, list[pd.DataFrame]] = {}
+        held: dict[int, list[bytes]] = {}
         for batch in batches:
             for shard, data in zip(batch["shard"], batch["phrases"], strict=True):
-                if shard < 0:
-                    yield _span_rows(_unpacked(data), False)
+                if 0 <= shard < shards:
+                    held.setdefault(shard, []).append(data)
                 else:
-                    held.setdefault(shard, []).append(_unpacked(data))
+                    yield _span_rows(_unpacked(data), shard >= shards)
         for shard in list(held):
-            rows = pd.concat(held.pop(shard), ignore_index=True).sort_values(["trigger", "phrase", "doc"])
-            again = _settled(rows)
+            rows = pd.concat(map(_unpacked, held.pop(shard)), ignore_index=True)
+            mark = (rows["last"] - rows["first"] == MARK).to_numpy()
+            marked, rows = rows.loc[mark, "trigger"].unique(), rows[~mark]
+            again = _settled(rows, keys)
             yield _span_rows(rows[again], False)
-            rows = rows[~again]
-            same = rows.groupby("trigger")
-            several = (same["phrase"].transform("min") != same["phrase"].transform("max")) & (
-                same["doc"].transform("min") != same["doc"].transform("max"))
-            yield _span_rows(rows[several], True)
+            if keys == PHRASE:
+                rows = rows[~again]
+                yield _span_rows(rows[_unlike(rows) | rows["trigger"].isin(marked)], True)
 
     return parsed.repartition(shards, "shard").mapInPandas(look_up, SPANS)
 
@@ -190,36 +242,36 @@ def _compressed(docs: DataFrame) -> DataFrame:
 
 
 def _compare(open_: DataFrame, docs: DataFrame, shards: int) -> DataFrame:
-    """Strings of the open phrases that a document with a smaller id holds as well."""
-    wanted = open_.groupBy("doc").agg(F.collect_list(F.struct("first", "last", "trigger")).alias("spans"))
+    """Strings of the open phrases that a document with a smaller id holds as well.
+
+    Each string is a phrase of its own here, with its hash as the trigger, so
+    that the strings around a common passage spread over all tasks.
+    """
+    wanted = open_.groupBy("doc").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
+
+    def strings(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        texts = list(map(zlib.decompress, batch["data"]))
+        begin = np.cumsum([0, *map(len, texts)])[:-1]
+        base = np.repeat(begin, batch["firsts"].map(len))
+        firsts, lasts = (np.concatenate(batch[c].tolist()) + base for c in ("firsts", "lasts"))
+        sizes = lasts - firsts + 1
+        at = np.sort(np.repeat(firsts - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum())))
+        raw, docs_ = np.frombuffer(b"".join(texts), np.uint8), batch["doc"].to_numpy()
+        for start in range(0, len(raw), SEGMENT):
+            here = at[slice(*np.searchsorted(at, (start, start + SEGMENT)))]
+            text = np.searchsorted(begin, here, "right") - 1
+            first = here - begin[text]
+            hashed = Hashes(raw[start:start + SEGMENT + LENGTH]).of(here - start, here - start + LENGTH)
+            yield pd.DataFrame({"trigger": hashed.view("int64"), "phrase": 0, "doc": docs_[text], "first": first, "last": first})
 
     def quote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for doc, data, spans in zip(batch["doc"], batch["data"], batch["spans"], strict=True):
-                raw = zlib.decompress(data)
-                out += [(doc, s["first"], s["trigger"], raw[s["first"]:s["last"] + LENGTH]) for s in spans]
-            yield pd.DataFrame(out, columns=["doc", "first", "trigger", "quote"])
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches) or [pd.DataFrame(columns=["doc", "first", "quote"])], ignore_index=True)
-        if not len(rows):
-            return
-        sizes = rows["quote"].map(len).to_numpy()
-        raw = np.frombuffer(b"".join(rows["quote"]), np.uint8)
-        strings = sizes - LENGTH + 1
-        row = np.repeat(np.arange(len(rows)), strings)
-        at = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
-        begin = (np.cumsum(sizes) - sizes)[row] + at
-        found = pd.DataFrame({"hash": Hashes(raw).of(begin, begin + LENGTH), "doc": rows["doc"].to_numpy()[row]})
-        first = rows["first"].to_numpy()[row] + at
-        found = found.assign(first=first, last=first, trigger=0)
-        yield _span_rows(found[found["doc"] > found.groupby("hash")["doc"].transform("min")], False)
-
-    quotes = wanted.hint("merge").join(docs, "doc").select("doc", "data", "spans").mapInPandas(quote, StructType([
-        StructField("doc", LongType()), StructField("first", IntegerType()), StructField("trigger", LongType()),
-        StructField("quote", BinaryType())]))
-    return quotes.repartition(shards, "trigger").mapInPandas(compare, SPANS)
+            step = batch["data"].map(len).cumsum() // SEGMENT
+            for rows in _groups(x for _, some in batch.groupby(step) for x in strings(some)):
+                yield _sharded(rows, rows["trigger"].to_numpy(), shards, _settled(rows, STRING), np.zeros(len(rows), bool))
+
+    quotes = wanted.hint("merge").join(docs, "doc").select("doc", "data", "firsts", "lasts").mapInPandas(quote, SHARDS)
+    return _look_up(quotes, shards, STRING)
 
 
 CLEANED = StructType([StructField("n_bytes", LongType()), StructField("n_removed", LongType()), StructField("n_spans", LongType()),
@@ -249,12 +301,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     table gives no rows.
     """
     session = docs.sparkSession
-    shards = int(session.conf.get("spark.sql.shuffle.partitions"))
+    shards = SPREAD * int(session.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
-    spans = stored(_look_up(_parse(rows, shards), shards), "phrases")
+    spans = stored(_look_up(_parse(rows, shards), shards, PHRASE), "phrases")
     texts = _compressed(rows)
-    compared = stored(_compare(spans.where("trigger is not null"), texts, shards), "strings")
-    repeated = (spans.where("trigger is null").unionAll(compared).groupBy("doc")
+    compared = stored(_compare(spans.where("open"), texts, shards), "strings")
+    repeated = (spans.where("not open").unionAll(compared).groupBy("doc")
                 .agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts")))
 
     @F.pandas_udf(CLEANED)

@@ -55,6 +55,16 @@ def test_same_bytes_as_a_direct_search(spark, seed):
         assert remove_repeats(table.limit(0)).count() == 0
 
 
+def test_common_passage_after_many_different_beginnings(spark):
+    rng = random.Random(5)
+    passage = "all of these made-up documents carry this sentence, each after words of its own and before others"
+    docs = [(doc, "".join(rng.choices("abcdef ", k=40)) + passage + "".join(rng.choices("abcdef ", k=40))) for doc in range(120)]
+    docs.append((500, "only one task sees " + passage[10:75] + " cut short"))
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(table).collect()}
+    assert got == direct(docs)
+
+
 def test_every_string_has_one_phrase_also_in_cut_documents(monkeypatch):
     rng = random.Random(3)
     data = bytes(rng.choices(b"ab ", k=2000))
