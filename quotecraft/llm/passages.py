@@ -228,7 +228,7 @@ def _look_up(parsed: DataFrame, shards: int, keys: list[str]) -> DataFrame:
                 rows = rows[~again]
                 yield _span_rows(rows[_unlike(rows) | rows["trigger"].isin(marked)], True)
 
-    return parsed.repartition(shards, "shard").mapInPandas(look_up, SPANS)
+    return parsed.repartitionById(shards, "shard").mapInPandas(look_up, SPANS)
 
 
 def _compressed(docs: DataFrame) -> DataFrame:
