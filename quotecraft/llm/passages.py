@@ -83,7 +83,7 @@ def phrases(raw: np.ndarray, ends: np.ndarray) -> pd.DataFrame:
                          "phrase": hashes.of(first, last + LENGTH).view("int64"), "first": first, "last": last})
 
 
-PHRASE, STRING = ["trigger", "phrase"], ["trigger"]
+PHRASE, STRING = ["trigger", "phrase"], ["phrase"]
 
 
 def _settled(rows: pd.DataFrame, keys: list[str]) -> np.ndarray:
@@ -113,21 +113,24 @@ def _joined(parts: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.ndarray
     return np.frombuffer(b"".join(p for _, _, p in parts), np.uint8), ends, np.array([d for d, _, _ in parts]), shift
 
 
-COLUMNS = {"trigger": "<i8", "phrase": "<i8", "doc": "<i8", "first": "<i4", "span": "u1"}
+# Half a trigger's hash is enough inside a shard: triggers taken for the same only cause a closer look.
+COLUMNS = {"trigger": "<i4", "phrase": "<i8", "doc": "<i8", "first": "<i4", "span": "u1"}
 
 
 def _packed(rows: pd.DataFrame) -> bytes:
-    """Columns one after the other, documents as steps, so that shuffles compress them."""
+    """Columns one after the other and each byte by byte, documents as steps, so that shuffles compress them."""
     steps = np.diff(rows["doc"].to_numpy("<i8"), prepend=0)
-    cols = {**{c: rows[c] for c in ("trigger", "phrase", "first")}, "doc": steps, "span": rows["last"] - rows["first"]}
-    return b"".join(np.asarray(cols[c]).astype(t).tobytes() for c, t in COLUMNS.items())
+    cols = {"trigger": rows["trigger"].to_numpy() >> 32, "phrase": rows["phrase"], "doc": steps, "first": rows["first"],
+            "span": rows["last"] - rows["first"]}
+    return b"".join(np.asarray(cols[c]).astype(t).view("u1").reshape(len(rows), -1).T.tobytes() for c, t in COLUMNS.items())
 
 
 def _unpacked(data: bytes) -> pd.DataFrame:
     n, at, out = len(data) // sum(np.dtype(t).itemsize for t in COLUMNS.values()), 0, {}
     for c, t in COLUMNS.items():
-        out[c] = np.frombuffer(data, t, n, at)
-        at += n * np.dtype(t).itemsize
+        size = np.dtype(t).itemsize
+        out[c] = np.frombuffer(data, "u1", n * size, at).reshape(size, n).T.copy().view(t).ravel()
+        at += n * size
     out["doc"], out["first"] = np.cumsum(out["doc"]), out["first"].astype("int64")
     out["last"] = out["first"] + out.pop("span")
     return pd.DataFrame(out)
@@ -244,8 +247,8 @@ def _compressed(docs: DataFrame) -> DataFrame:
 def _compare(open_: DataFrame, docs: DataFrame, shards: int) -> DataFrame:
     """Strings of the open phrases that a document with a smaller id holds as well.
 
-    Each string is a phrase of its own here, with its hash as the trigger, so
-    that the strings around a common passage spread over all tasks.
+    Each string is a phrase of its own here, without a trigger, so that the
+    strings around a common passage spread over all tasks.
     """
     wanted = open_.groupBy("doc").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
 
@@ -262,13 +265,13 @@ def _compare(open_: DataFrame, docs: DataFrame, shards: int) -> DataFrame:
             text = np.searchsorted(begin, here, "right") - 1
             first = here - begin[text]
             hashed = Hashes(raw[start:start + SEGMENT + LENGTH]).of(here - start, here - start + LENGTH)
-            yield pd.DataFrame({"trigger": hashed.view("int64"), "phrase": 0, "doc": docs_[text], "first": first, "last": first})
+            yield pd.DataFrame({"trigger": 0, "phrase": hashed.view("int64"), "doc": docs_[text], "first": first, "last": first})
 
     def quote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             step = batch["data"].map(len).cumsum() // SEGMENT
             for rows in _groups(x for _, some in batch.groupby(step) for x in strings(some)):
-                yield _sharded(rows, rows["trigger"].to_numpy(), shards, _settled(rows, STRING), np.zeros(len(rows), bool))
+                yield _sharded(rows, rows["phrase"].to_numpy(), shards, _settled(rows, STRING), np.zeros(len(rows), bool))
 
     quotes = wanted.hint("merge").join(docs, "doc").select("doc", "data", "firsts", "lasts").mapInPandas(quote, SHARDS)
     return _look_up(quotes, shards, STRING)
