@@ -23,7 +23,8 @@ from pyspark.sql.types import BinaryType, BooleanType, IntegerType, LongType, St
 from quotecraft.llm.storage import stored
 
 LENGTH = 50
-TRIGGER = 16
+# Long enough that unrelated texts seldom share one, however many there are.
+TRIGGER = 32
 WINDOW = LENGTH - TRIGGER + 1
 SEGMENT = 1 << 20
 # Phrases that a task compares among themselves before it sends them on.
