@@ -2,15 +2,17 @@
 
 The store is Parquet partitioned by ``bucket_day`` (the local date of the
 hour; null-hour buckets sit in the null partition) plus any leading key such
-as the feed ``type``; a partition holds at most 24 rows per series. A merge
-reads only the partitions the new batch touches, merges key by key keeping
-the larger price, and rewrites only the partitions in which some key is new
-or changed; every other partition's files are left as they were. Merging the same batch twice changes nothing,
-which also makes a replayed streaming micro-batch harmless.
+as the feed ``type``. A merge appends the hours of a batch that are new or
+raise the stored price and touches no file that is already there; reading
+takes the largest price of each hour. A crash can therefore lose nothing that
+was stored, and merging a batch again, as a restarted stream does, adds only
+what is missing. ``compact_hourly`` copies a store that has gathered many
+files into a new one with one row per hour.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
@@ -18,8 +20,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, T
 from quotecraft.functions.time import LOCAL_ZONE, MICROS_PER_DAY, micros_of_ntz
 from quotecraft.operators.hourly import SERIES_KEYS, hourly_max, merge_hourly_max
 from quotecraft.operators.staging import stage_gold
-from quotecraft.sources.sinks import replace_partitions
-from quotecraft.sources.tables import ensure_checkpoint_dir, partition_filter, read_touched, table_exists
+from quotecraft.sources.sinks import append_partitions
+from quotecraft.sources.tables import table_exists
 
 DAY_COLUMN = "bucket_day"
 
@@ -44,29 +46,38 @@ def store_schema(keys: list[str]) -> StructType:
 
 def upsert_hourly(spark: SparkSession, batch_hourly: DataFrame, store: str, keys: list[str],
                   partition_keys: list[str] | None = None) -> None:
-    """Merge batch hourly maxima (``keys, rounded_timestamp, price``) into the store at ``store``."""
+    """Merge batch hourly maxima (``keys, rounded_timestamp, price``) into the store at ``store``.
+
+    Only stored days between the first and the last of the batch are read.
+    """
     parts = [*(partition_keys or []), DAY_COLUMN]
-    cols = _store_schema_cols(keys)
-    batch = batch_hourly.select(*cols).withColumn(DAY_COLUMN, bucket_day())
+    batch = batch_hourly.select(*_store_schema_cols(keys)).withColumn(DAY_COLUMN, bucket_day())
     if not table_exists(spark, store, store_schema(keys)):
-        replace_partitions(batch, store, parts, spread=True)
-        return
-    # The partitions one batch touches span its quote times (days, not years):
-    # the stored table is pruned to those folders.
-    touched = read_touched(spark, store, store_schema(keys), batch, parts)
-    merged = merge_hourly_max(touched, batch, [*keys, DAY_COLUMN] if DAY_COLUMN not in keys else keys)
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    changed_parts = merged.where("changed").select(*parts).distinct().collect()
-    if not changed_parts:
+        append_partitions(batch, store, parts)
         return
-    rewrite = merged.where(partition_filter(changed_parts, parts)).select(*cols, DAY_COLUMN)
-    replace_partitions(rewrite, store, parts, spread=True)
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        first, last = batch.agg(F.min(DAY_COLUMN), F.max(DAY_COLUMN)).first()
+        day = F.col(DAY_COLUMN)
+        touched = (spark.read.schema(store_schema(keys)).parquet(store)
+                   .where(day.isNull() | day.between(F.lit(first), F.lit(last))))
+        merged = merge_hourly_max(touched, batch, [*keys, DAY_COLUMN])
+        append_partitions(merged.where("changed").drop("changed"), store, parts)
+    finally:
+        batch.unpersist()
 
 
 def read_store(spark: SparkSession, store: str, keys: list[str]) -> DataFrame:
-    """The stored hourly maxima without the partition helper column."""
-    return spark.read.schema(store_schema(keys)).parquet(store).select(*_store_schema_cols(keys))
+    """The stored hourly maxima, one row per key and hour."""
+    rows = spark.read.schema(store_schema(keys)).parquet(store)
+    return rows.groupBy(*keys, "rounded_timestamp").agg(F.max("price").alias("price"))
+
+
+def compact_hourly(spark: SparkSession, store: str, target: str, keys: list[str],
+                   partition_keys: list[str] | None = None) -> None:
+    """Copy the store to the new folder ``target`` with one row per key and hour; the old one stays."""
+    rows = read_store(spark, store, keys).withColumn(DAY_COLUMN, bucket_day())
+    append_partitions(rows, target, [*(partition_keys or []), DAY_COLUMN])
 
 
 def upsert_gold_hourly(spark: SparkSession, raw_batch: DataFrame, store: str, zone: str = LOCAL_ZONE) -> None:

@@ -15,14 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from quotecraft import schemas
 from quotecraft.sources import landing
 from quotecraft.sources.sinks import append_raw, replace_partitions
-from quotecraft.sources.tables import (
-    ensure_checkpoint_dir,
-    file_provenance,
-    new_run_dir,
-    read_touched,
-    scan_table,
-    table_exists,
-)
+from quotecraft.sources.tables import file_provenance, new_run_dir, scan_table, table_exists
 
 # Stored FX snapshot rows keep the landing id so a later batch can tell which
 # response of a key is the newest.
@@ -115,20 +108,18 @@ def land_snapshots(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """Write FX snapshot candidates into a snapshot store partitioned by base and key.
 
     The newest response of a key wins, whether it is in this batch or was
-    stored by an earlier one. Only partitions whose key is written are
-    replaced; all other snapshots stay as they are. The merged rows are
-    checkpointed first, because the write replaces folders the merge reads.
+    stored by an earlier one. Only keys that the batch wins are written, so
+    all other snapshots stay as they are, and a batch that was cut short
+    restores its keys when it runs again. Spark stages the new files and
+    replaces folders once every task has read the stored ids.
     """
-    latest = landing.latest_per_snapshot(batch)
+    latest = landing.latest_per_snapshot(batch).select(*FX_STORED.fieldNames())
     if table_exists(spark, target, FX_STORED):
-        # One key per poll in the batch: the stored scan is pruned to those folders.
-        touched = read_touched(spark, target, FX_STORED, latest, ["base", "snapshot"])
-        both = latest.select(*FX_STORED.fieldNames()).unionByName(touched.select(*FX_STORED.fieldNames()))
-        latest = landing.latest_per_snapshot(both)
-        ensure_checkpoint_dir(spark)
-        latest = latest.checkpoint(eager=True)
+        stored = spark.read.schema(FX_STORED).parquet(target).select("base", "snapshot", "response_id").alias("stored")
+        kept = [F.col(f"stored.{c}") == F.col(f"new.{c}") for c in ("base", "snapshot")]
+        latest = latest.alias("new").join(stored, [*kept, F.col("stored.response_id") >= F.col("new.response_id")], "left_anti")
     # One row per snapshot folder, so spreading the folders over all cores is safe.
-    replace_partitions(latest.select(*FX_STORED.fieldNames()), target, ["base", "snapshot"], spread=True)
+    replace_partitions(latest, target, ["base", "snapshot"], spread=True)
 
 
 def read_fx_snapshots(spark: SparkSession, target: str) -> DataFrame:

@@ -20,6 +20,15 @@ def replace_table(df: DataFrame, target: str, order_by: list | None = None) -> N
     out.write.mode("overwrite").parquet(target)
 
 
+def append_partitions(df: DataFrame, target: str, partition_by: list[str]) -> None:
+    """Append rows to a partitioned table, creating it if absent.
+
+    Rows are gathered by partition so that each gets few files; the rebalance
+    splits a large partition over several tasks.
+    """
+    df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).mode("append").parquet(target)
+
+
 def replace_partitions(df: DataFrame, target: str, partition_by: list[str], spread: bool = False) -> None:
     """Replace only the partitions present in ``df``; all others are kept.
 

@@ -8,9 +8,6 @@ import re
 import pytest
 
 from quotecraft.plans import landing, monitoring, publish, schedule, transform
-from quotecraft.plans.hourly_store import store_schema
-from quotecraft.sources.sinks import replace_partitions
-from quotecraft.sources.tables import partition_filter, read_touched
 
 KEYED = {
     "btc_price_hr": transform.btc_price_hr,
@@ -64,31 +61,3 @@ def test_alerts_and_fx_rates_use_no_loop_join_or_sort_aggregate(spark, tables):
     for df in (publish.send_price_alerts(spark, root), landing.latest_fx_rates(spark, root)):
         text = plan(df)
         assert not [op for op in SLOW if op in text], text
-
-
-def test_merge_reads_only_touched_partitions(spark, scratch_dir):
-    rows = [("S", "USD", "/oz", None, 1.0, day) for day in ("2026-01-01", "2026-01-02", "2026-01-03")] + \
-        [("S", "USD", "/oz", None, 2.0, None)]
-    schema = store_schema(["series", "currency", "unit"])
-    store = os.path.join(scratch_dir, "store")
-    replace_partitions(spark.createDataFrame(rows, schema), store, ["bucket_day"])
-    wanted = spark.createDataFrame([("2026-01-02",), (None,)], "bucket_day string").collect()
-    # Files no reader can parse sit in the partitions the filter leaves out (made up
-    # for the test): the read succeeds only if those folders are never opened.
-    for day in ("2026-01-01", "2026-01-03"):
-        with open(os.path.join(store, f"bucket_day={day}", "part-99999-broken.parquet"), "wb") as f:
-            f.write(b"not a parquet file")
-    df = spark.read.schema(schema).parquet(store).where(partition_filter(wanted, ["bucket_day"]))
-    assert sorted((r.bucket_day or "") for r in df.collect()) == ["", "2026-01-02"]
-
-
-def test_large_key_lists_fall_back_to_a_distributed_semi_join(spark, scratch_dir):
-    schema = store_schema(["series", "currency", "unit"])
-    rows = [("S", "USD", "/oz", None, float(i), f"2026-01-0{i}") for i in range(1, 4)]
-    store = os.path.join(scratch_dir, "store")
-    replace_partitions(spark.createDataFrame(rows, schema), store, ["bucket_day"])
-    keys = spark.createDataFrame([("2026-01-02",), ("2026-01-03",), ("2026-02-01",)], "bucket_day string")
-    pruned = read_touched(spark, store, schema, keys, ["bucket_day"])
-    joined = read_touched(spark, store, schema, keys, ["bucket_day"], limit=1)
-    assert "Join" not in plan(pruned) and "Join" in plan(joined)
-    assert sorted(r.price for r in pruned.collect()) == sorted(r.price for r in joined.collect()) == [2.0, 3.0]
