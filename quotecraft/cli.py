@@ -1,16 +1,20 @@
 """Run one job from the command line and store or show its result.
 
-    spark-submit --py-files quotecraft.zip quotecraft/cli.py <job> <tables-folder> [--out PATH] [--show N]
+    spark-submit --py-files quotecraft.zip quotecraft/cli.py <job> <tables-folder> [--as-of TIME] [--out PATH] [--show N]
 
 or, with the package installed or on the path, ``python -m quotecraft.cli``.
 With ``--out`` the result is written as Parquet (replacing PATH) by the
-executors; otherwise the first N rows are printed.
+executors; otherwise the first N rows are printed. Jobs that compare with a
+clock, such as freshness and change snapshots, use the current time unless
+``--as-of`` names another.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,15 +77,30 @@ def jobs() -> dict[str, Job]:
     }
 
 
+def instant(text: str) -> datetime:
+    """An ISO time such as ``2026-01-26T05:10``; it is UTC unless it names an offset."""
+    at = datetime.fromisoformat(text)
+    return at if at.tzinfo else at.replace(tzinfo=timezone.utc)
+
+
+def run_job(name: str, spark: SparkSession, tables: str, as_of: datetime | None = None) -> DataFrame:
+    """Run a job at the clock ``as_of``, by default now; jobs without a clock ignore it."""
+    job = jobs()[name]
+    if "as_of" in inspect.signature(job).parameters:
+        return job(spark, tables, as_of=as_of or datetime.now(timezone.utc))
+    return job(spark, tables)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run a quotecraft job over a folder of Parquet tables.")
     parser.add_argument("job", choices=sorted(jobs()))
     parser.add_argument("tables", help="folder holding raw_gold.parquet, raw_coin.parquet, ...")
+    parser.add_argument("--as-of", type=instant, help="clock of the run, ISO format, UTC by default (default: now)")
     parser.add_argument("--out", help="write the result here as Parquet, replacing it")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"quotecraft-{args.job}").getOrCreate()
-    result = jobs()[args.job](spark, args.tables)
+    result = run_job(args.job, spark, args.tables, args.as_of)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -53,7 +53,7 @@ def upsert_hourly(spark: SparkSession, batch_hourly: DataFrame, store: str, keys
     parts = [*(partition_keys or []), DAY_COLUMN]
     batch = batch_hourly.select(*_store_schema_cols(keys)).withColumn(DAY_COLUMN, bucket_day())
     if not table_exists(spark, store, store_schema(keys)):
-        append_partitions(batch, store, parts)
+        append_partitions(batch, store, parts, "series")
         return
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -62,7 +62,7 @@ def upsert_hourly(spark: SparkSession, batch_hourly: DataFrame, store: str, keys
         touched = (spark.read.schema(store_schema(keys)).parquet(store)
                    .where(day.isNull() | day.between(F.lit(first), F.lit(last))))
         merged = merge_hourly_max(touched, batch, [*keys, DAY_COLUMN])
-        append_partitions(merged.where("changed").drop("changed"), store, parts)
+        append_partitions(merged.where("changed").drop("changed"), store, parts, "series")
     finally:
         batch.unpersist()
 
@@ -77,7 +77,7 @@ def compact_hourly(spark: SparkSession, store: str, target: str, keys: list[str]
                    partition_keys: list[str] | None = None) -> None:
     """Copy the store to the new folder ``target`` with one row per key and hour; the old one stays."""
     rows = read_store(spark, store, keys).withColumn(DAY_COLUMN, bucket_day())
-    append_partitions(rows, target, [*(partition_keys or []), DAY_COLUMN])
+    append_partitions(rows, target, [*(partition_keys or []), DAY_COLUMN], "series")
 
 
 def upsert_gold_hourly(spark: SparkSession, raw_batch: DataFrame, store: str, zone: str = LOCAL_ZONE) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def append_raw(df: DataFrame, target: str) -> None:
@@ -20,13 +21,15 @@ def replace_table(df: DataFrame, target: str, order_by: list | None = None) -> N
     out.write.mode("overwrite").parquet(target)
 
 
-def append_partitions(df: DataFrame, target: str, partition_by: list[str]) -> None:
+def append_partitions(df: DataFrame, target: str, partition_by: list[str], split_by: str, splits: int = 2) -> None:
     """Append rows to a partitioned table, creating it if absent.
 
-    Rows are gathered by partition so that each gets few files; the rebalance
-    splits a large partition over several tasks.
+    Each partition is written by up to ``splits`` tasks, which share its rows
+    by the hash of ``split_by``: few files, and no task holds a whole partition.
     """
-    df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).mode("append").parquet(target)
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism * 4, 8)
+    dealt = df.repartition(tasks, *partition_by, F.pmod(F.hash(split_by), F.lit(splits)))
+    dealt.write.partitionBy(*partition_by).mode("append").parquet(target)
 
 
 def replace_partitions(df: DataFrame, target: str, partition_by: list[str], spread: bool = False) -> None:
