@@ -63,6 +63,7 @@ def jobs() -> dict[str, Job]:
         "export_union_table": publish.export_union_table,
         "send_price_alerts": publish.send_price_alerts,
         "hourly_changes": transform.hourly_changes,
+        "daily_price_candles": transform.daily_price_candles,
         "hour_gap_report": transform.hour_gap_report,
         "response_status_daily": monitoring.response_status_daily,
         "assign_interval": schedule.assign_interval,

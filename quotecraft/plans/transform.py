@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from quotecraft.functions.time import LOCAL_ZONE, ntz_literal, whole_hours_between
 from quotecraft.operators import asof, quality
+from quotecraft.operators.candles import daily_candles
 from quotecraft.operators.hourly import FEED_KEYS, SERIES_KEYS, hourly_max, order_by_hour
-from quotecraft.operators.staging import stage_btc, stage_gold
+from quotecraft.operators.staging import stage_btc, stage_gold, union_prices
 from quotecraft.plans import marts
 from quotecraft.plans.marts import RUN_CLOCK
 from quotecraft.sources.sinks import materialize
@@ -115,6 +116,11 @@ def hourly_changes(spark: SparkSession, root: str) -> DataFrame:
     return asof.hourly_changes(hourly, FEED_KEYS, marts.CHANGE_PRECISION, "null")
 
 
+def daily_price_candles(spark: SparkSession, root: str) -> DataFrame:
+    """Open, high, low and close price of every gold and coin series per local day, all history."""
+    return daily_candles(union_prices(stage_gold(_gold(spark, root)), stage_btc(_coin(spark, root))))
+
+
 def hour_gap_report(spark: SparkSession, root: str) -> DataFrame:
     """Every stretch of missing hours between consecutive buckets of each series."""
     hourly = marts.feed_hourly(_gold(spark, root), _coin(spark, root))

@@ -19,7 +19,7 @@ JOBS = {
     **{n: getattr(transform, n) for n in [
         "stage_coin_quotes", "stage_gold_quotes", "btc_and_gold_price", "btc_price_hr", "gold_price_hr",
         "btc_price_day_and_hr_change", "gold_price_day_and_hr_change", "price_as_of", "latest_hourly_price",
-        "hourly_changes", "hour_gap_report", "check_staged_not_null", "check_accepted_types",
+        "hourly_changes", "hour_gap_report", "daily_price_candles", "check_staged_not_null", "check_accepted_types",
         "check_gold_non_negative", "check_hour_gap", "check_anchor_hour"]},
     **{n: getattr(monitoring, n) for n in [
         "source_freshness", "series_freshness", "feeds_ready_gate", "repeated_gold_rows", "late_gold_loads",
