@@ -22,8 +22,12 @@ DIMENSIONS = 8
 BLOCK = 1 << 20
 BATCH = 32
 UNKNOWN = "und"
-# Labelled texts that the model is fitted on, at most.
+# Labelled texts that the model is fitted on, shared evenly among the languages.
 TRAINING_ROWS = 4000
+# With many languages the sample grows, so that each still has this many texts, or all it has.
+LEAST_ROWS = 50
+# A language with few texts is learned from more snippets of each, up to this many times as many.
+REPEATS = 20
 # Share of well-labelled texts that rejection may cost, as measured in calibration.
 FALSE_REJECTS = 0.001
 
@@ -91,11 +95,16 @@ def train(texts: Sequence[str], labels: Sequence[str], steps: int = 800, rate: f
     if not languages:
         return Model([], np.zeros((BUCKETS, 0), "float32"), np.zeros(0))
     rng = np.random.default_rng(seed)
-    order = rng.permutation(len(pairs))
-    held = [pairs[i] for i in order[:len(pairs) // 10]]
-    seen = [pairs[i] for i in order[len(pairs) // 10:]]
+    own: dict[str, list[tuple[str, str]]] = {y: [] for y in languages}
+    for i in rng.permutation(len(pairs)):
+        own[pairs[i][1]].append(pairs[i])
+    # A tenth of each language, so that none is held back as a whole.
+    held = [x for group in own.values() for x in group[:len(group) // 10]]
+    seen = [x for group in own.values() for x in group[len(group) // 10:]]
+    typical = len(pairs) / len(languages)
+    snippets = {y: 2 * int(np.clip(typical / len(group) / 2, 1, REPEATS)) for y, group in own.items()}
     examples = [(np.unique(subwords(x), return_counts=True), languages.index(y))
-                for t, y in seen for x in (t, _snippet(t, rng), _snippet(t, rng)) if has_letter(x)]
+                for t, y in seen for x in (t, *(_snippet(t, rng) for _ in range(snippets[y]))) if has_letter(x)]
     embeddings = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     weights, bias = rng.normal(0, 0.1, (DIMENSIONS, len(languages))), np.zeros(len(languages))
     # Few texts are seen more often, so that small sets are learned as well.
@@ -136,14 +145,20 @@ def _calibrated(model: Model, held: list[tuple[str, str]], rng: np.random.Genera
 
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS) -> Model:
-    """Train on at most ``rows`` labelled texts, drawn by a hash of the text and so the same on each run."""
-    known = (labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
+    """Train on about ``rows`` labelled texts, drawn by a hash of the text and so the same on each run.
+
+    Every language has its own share of the sample, however rare it is among
+    all texts: what is learned does not depend on the size of the table.
+    """
+    known = (labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
              .select(F.xxhash64(text).alias("hash"), F.col(text).alias("text"), F.col(lang).alias("lang")))
+    found = known.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()
+    each = max(LEAST_ROWS, rows // max(1, len(found)))
     # The cut on the hash is made in the tasks: only the sample itself reaches the driver.
-    share = min(1.0, rows / max(1, known.agg(F.approx_count_distinct("hash")).first()[0]))
-    cut = int(-(1 << 63) + share * ((1 << 64) - 1))
-    sample = known.where(F.col("hash") <= min(cut, (1 << 63) - 1)).distinct().toPandas()
-    sample = sample.sort_values(["hash", "lang"]).head(rows)
+    cuts = [(r.lang, min(int(-(1 << 63) + min(1.0, each / r.n) * ((1 << 64) - 1)), (1 << 63) - 1)) for r in found]
+    limits = labelled.sparkSession.createDataFrame(cuts, "lang string, cut long")
+    sample = known.join(F.broadcast(limits), "lang").where("hash <= cut").select("hash", "text", "lang").distinct().toPandas()
+    sample = sample.sort_values(["hash", "lang"])
     return train(sample["text"].tolist(), sample["lang"].tolist())
 
 

@@ -73,6 +73,17 @@ def test_languages_of_held_out_documents(spark, tables):
     assert found.where("score < 0 or score > 1").count() == 0
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rng = np.random.default_rng(7)
+    words = {"en": "the and cat dog with house under water".split(), "de": "und der Hund Katze mit Haus unter Wasser".split(),
+             "fi": "ja koira kissa talo kanssa alla vesi on".split()}
+    say = lambda lang: " ".join(rng.choice(words[lang], 12))
+    rows = [(say(lang), lang) for lang, n in (("en", 6000), ("de", 3000), ("fi", 4)) for _ in range(n)]
+    model = fit(spark.createDataFrame(rows, "text string, lang string"), rows=300)
+    assert model.languages == ["de", "en", "fi"]
+    assert all(model.predict(say(lang))[0] == lang for lang in words for _ in range(50))
+
+
 def test_languages_of_odd_rows(spark):
     model = train(["the cat and the dog", "der Hund und die Katze"] * 20, ["en", "de"] * 20)
     docs = spark.createDataFrame([(None,), ("",), ("123 !?",), ("the dog",), ("und die " * 300_000,)], "text string")
