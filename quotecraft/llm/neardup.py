@@ -4,7 +4,9 @@ A document is its sequence of five-word shingles. Each sketch samples the two
 shingles with the smallest hashes, labelled by occurrence so that repetition
 counts, and keeps their order in the text. Documents that share a sketch are
 candidates, and their shingle sequences are aligned: the edit distance may be
-a fifth of the longer sequence at most.
+a fifth of the longer sequence at most. A few pairs per document connect most
+groups; then all other pairs that share a sketch are compared unless they are
+in one group already.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ PLACES = np.uint64((1 << 24) - 1)
 LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 FIRST_BAND = 8
 CELLS = 1 << 16
+# Documents of one sketch are compared in blocks of about this many.
+BLOCK_DOCS = 256
 
 
 def order_sketches(runs: np.ndarray, bounds: np.ndarray, sketches: int = SKETCHES) -> np.ndarray:
@@ -167,6 +171,65 @@ def _linked(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return joined.select("a", "b", "text_a", "text_b").mapInPandas(verify, pairs.select("a", "b").schema)
 
 
+def unlinked(texts: Sequence[str], sketches: np.ndarray, groups: np.ndarray, sides: np.ndarray, k: int,
+             similarity: float = SIMILARITY) -> list[tuple[int, int]]:
+    """Links between different groups among texts that share sketch ``k``.
+
+    Texts on two sides are compared across, texts on one side with each other.
+    Pairs that share an earlier sketch are left to that one. Two groups that
+    a link joins count as one from then on.
+    """
+    runs, at = shingles(texts)
+    parts = [runs[x:y] for x, y in zip(at[:-1], at[1:], strict=True)]
+    distinct = [np.unique(p) for p in parts]
+    sizes, kinds = np.diff(at), np.array([len(d) for d in distinct])
+    names, codes = np.unique(np.concatenate(distinct), return_inverse=True)
+    starts = np.cumsum(kinds) - kinds
+    across, groups, out = len(np.unique(sides)) > 1, groups.copy(), []
+    for a in range(len(texts) - 1):
+        rest = np.arange(a + 1, len(texts))
+        rest = rest[(groups[rest] != groups[a]) & ((sides[rest] != sides[a]) | (not across))]
+        rest = rest[~(sketches[rest, :k] == sketches[a, :k]).any(1)]
+        if not len(rest):
+            continue
+        held = np.zeros(len(names), "int32")
+        held[codes[starts[a]:starts[a] + kinds[a]]] = 1
+        common = np.add.reduceat(held[codes], starts)[rest] + sizes[a] - kinds[a]
+        longer = np.maximum(sizes[rest], sizes[a])
+        rest = rest[longer - common <= np.floor((1 - similarity) * longer + 1e-9)]
+        for b in rest[aligned([(parts[a], parts[b]) for b in rest], similarity)] if len(rest) else ():
+            out.append((a, int(b)))
+            groups[groups == groups[b]] = groups[a]
+    return out
+
+
+def _missed(texts: DataFrame, found: DataFrame, held: DataFrame, similarity: float) -> DataFrame:
+    """Links between documents that share a sketch, are in different classes and were not compared yet."""
+    rows = (texts.select("id", "sketches").join(found.withColumnRenamed("node", "id"), "id", "left")
+            .select("id", "sketches", F.coalesce("component", "id").alias("root"), F.posexplode("sketches").alias("k", "value")))
+    # The smallest id of a sketch has met all others.
+    mixed = (rows.groupBy("k", "value").agg(F.min("id").alias("first"), F.count("*").alias("n"),
+                                            F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("n > 2 and low != high").select("k", "value", "first", F.ceil(F.col("n") / BLOCK_DOCS).alias("blocks")))
+    members = rows.join(mixed.hint("merge"), ["k", "value"]).where("id != first").join(held.hint("merge"), "id")
+    # Every two blocks of a sketch meet in one place, so no task holds more than two.
+    placed = (members.withColumn("side", F.pmod(F.xxhash64("id"), "blocks"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+              .withColumn("i", F.least("side", "other")).withColumn("j", F.greatest("side", "other")))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        i, j, sides, ids = group["i"].iloc[0], group["j"].iloc[0], group["side"].to_numpy(), group["id"].tolist()
+        links = []
+        if i == j or len(np.unique(sides)) > 1:
+            links = unlinked(group["text"].tolist(), np.stack(group["sketches"]), pd.factorize(group["root"])[0], sides,
+                             int(group["k"].iloc[0]), similarity)
+        return pd.DataFrame([(ids[a], ids[b]) for a, b in links], columns=["a", "b"])
+
+    kind = texts.schema["id"].dataType
+    return (placed.select("k", "value", "i", "j", "side", "id", "root", "sketches", "text").groupBy("k", "value", "i", "j")
+            .applyInPandas(compare, StructType([StructField("a", kind), StructField("b", kind)])))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id`` per row: the smallest id among the documents it is linked to, directly or not.
 
@@ -192,7 +255,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     named = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"root_{side}"))
     rest = (pairs.join(best, ["a", "b"], "left_anti").join(named("a"), "a", "left").join(named("b"), "b", "left")
             .where(root("a") != root("b")).select("a", "b"))
-    found = components(links.unionAll(stored(_linked(rest, held, similarity), "more-links")))
+    links = links.unionAll(stored(_linked(rest, held, similarity), "more-links"))
+    found = components(links)
+    found = components(links.unionAll(stored(_missed(texts, found, held, similarity), "missed-links")))
     classes = sketched.join(texts.select("digest", F.col("id").alias("node")), "digest").join(found, "node", "left").select(
         "id", F.coalesce("component", "node").alias("class_id")).dropDuplicates(["id"])
     return (docs.select(F.col(doc_id).alias("id")).join(classes, "id", "left")

@@ -6,9 +6,11 @@ import random
 
 import numpy as np
 
+from quotecraft.llm import neardup
 from quotecraft.llm.components import components
 from quotecraft.llm.decontamination import contained_items
 from quotecraft.llm.neardup import aligned, near_duplicates
+from quotecraft.llm.words import shingles
 
 
 def words(rng, n):
@@ -79,6 +81,23 @@ def test_near_duplicates_of_groups_copies_and_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_copies_that_share_a_template_with_many_others(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK_DOCS", 50)
+    rng = random.Random(8)
+    template = words(rng, 150)
+    texts = [template + words(rng, 54) for _ in range(150)]
+    # The copies differ in one stretch of their own part.
+    texts += [t[:150 + cut] + words(rng, 30) + t[180 + cut:] for t in texts[50:] for cut in [rng.randrange(24)]]
+    runs, at = shingles([" ".join(t) for t in texts])
+    parts = [runs[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
+    pairs = [(a, b) for a in range(len(texts)) for b in range(a)]
+    links = [p for p, near in zip(pairs, aligned([(parts[a], parts[b]) for a, b in pairs]), strict=True) if near]
+    assert links == [(i + 100, i) for i in range(50, 150)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
+    assert got == {i: i - 100 if i >= 150 else i for i in range(250)}
+
+
 def test_benchmark_items_inside_long_documents(spark):
     rng = random.Random(4)
     items = [(i, " ".join(words(rng, rng.randrange(12, 70)))) for i in range(60)] + [(90, None), (91, "too short"), (92, "")]
