@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotecraft.llm.chat import format_conversations, read_conversations
 from quotecraft.llm.decontamination import contained_items
 from quotecraft.llm.langid import fit, identify
+from quotecraft.llm.line_cleaning import clean_lines
 from quotecraft.llm.neardup import near_duplicates
 from quotecraft.llm.packing import pack
 from quotecraft.llm.passages import remove_repeats
 from quotecraft.llm.perplexity import rate_quality
 from quotecraft.llm.pii import find_pii, span_list
-from quotecraft.llm.storage import corpus_table
+from quotecraft.llm.ranking import rank_documents
+from quotecraft.llm.storage import corpus_table, stored
+from quotecraft.llm.vector_codes import encode_vectors
 from quotecraft.llm.vectors import near_vectors
 from quotecraft.llm.warc import read_archives, write_archives
 from quotecraft.sources.tables import new_run_dir
@@ -92,3 +97,25 @@ def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without the passages that earlier ones hold, as sizes and a digest."""
     left = remove_repeats(corpus_table(spark, root, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark"), best=10)
+
+
+def line_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether it is kept after cleaning its lines."""
+    told = clean_lines(corpus_table(spark, root, "documents").select("doc_id", "text"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost")
+    return told.select("doc_id", *[f"cleaning.{c}" for c in counts])
+
+
+def coded_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The code and error of every embedding, the error of its whole label, and a digest of the codebooks."""
+    codes, books = encode_vectors(corpus_table(spark, root, "embeddings"))
+    codes = stored(codes.select("vec_id", "label", "code", "error"), "codes")
+    per_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(per_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
