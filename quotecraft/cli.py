@@ -74,7 +74,11 @@ def jobs() -> dict[str, Job]:
         "load_latency_quantiles": monitoring.load_latency_quantiles,
         "approx_active_series_daily": monitoring.approx_active_series_daily,
         "quarantine_daily": monitoring.quarantine_daily,
-        "latest_fx_rates": landing.latest_fx_rates,
+        "fx_latest_rates": landing.fx_latest_rates,
+        "payload_field_report": landing.payload_field_report,
+        "gold_price_usd_thb": transform.gold_price_usd_thb,
+        "moving_day_high": transform.moving_day_high,
+        "backfill_plan": schedule.backfill_plan,
     }
 
 

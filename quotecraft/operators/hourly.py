@@ -7,10 +7,10 @@ per hour shuffles one row per task and hour, never its raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotecraft.functions.time import floor_hour
+from quotecraft.functions.time import MICROS_PER_HOUR, floor_hour, micros_of_ntz
 
 SERIES_KEYS = ["series", "currency", "unit"]
 FEED_KEYS = ["type", "series", "currency", "unit"]
@@ -50,6 +50,23 @@ def order_by_hour(hourly: DataFrame, ts: str = "rounded_timestamp") -> list[Colu
     return [F.asc_nulls_last(ts), *[F.asc_nulls_last(c) for c in ties]]
 
 
+def moving_high(hourly: DataFrame, keys: list[str] = SERIES_KEYS, hours: int = 24, block_hours: int = 720) -> DataFrame:
+    """Add ``high_<hours>h``: the highest price of the key in the ``hours`` hours up to each bucket.
+
+    The span is measured in time, so missing hours are not made up for by older
+    ones. A key's history is worked on in blocks of ``block_hours``; the last
+    hours of a block are copied into the next one, which needs them too. Buckets
+    of null hour are left out.
+    """
+    hour = F.floor(micros_of_ntz(F.col("rounded_timestamp")) / F.lit(MICROS_PER_HOUR))
+    block = lambda h: F.floor(h / F.lit(max(block_hours, hours)))
+    dealt = (hourly.where(F.col("rounded_timestamp").isNotNull()).withColumn("_hour", hour)
+             .withColumn("_block", F.explode(F.array_distinct(F.array(block(F.col("_hour")), block(F.col("_hour") + hours - 1))))))
+    last = Window.partitionBy(*keys, "_block").orderBy("_hour").rangeBetween(1 - hours, 0)
+    return (dealt.withColumn(f"high_{hours}h", F.max("price").over(last))
+            .where(F.col("_block") == block(F.col("_hour"))).drop("_hour", "_block"))
+
+
 def merge_hourly_max(stored: DataFrame, batch: DataFrame, keys: list[str] = SERIES_KEYS) -> DataFrame:
     """Merge two hourly-maximum relations key by key, keeping the larger price.
 

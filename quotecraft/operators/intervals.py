@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotecraft.functions.time import (
@@ -99,3 +99,35 @@ def interval_spine(bounds: DataFrame, as_of: datetime, catchup: bool = True, ser
         start_day = F.greatest(e_day, F.lit(now_day))
         first = F.when(e.isNotNull(), interval_start_micros(start_day + F.lit(tod)))
     return _spine(bounds, first, limit, series)
+
+
+def interval_number(start: Column) -> Column:
+    """Intervals counted through: the next one after a start (UTC micros) has the next number."""
+    second = F.pmod(start, F.lit(MICROS_PER_DAY)) == _B2
+    return F.floor(start / F.lit(MICROS_PER_DAY)) * 2 + second.cast("int")
+
+
+def number_start(number: Column) -> Column:
+    """Start (UTC micros) of the interval with this number."""
+    return F.floor(number / 2) * F.lit(MICROS_PER_DAY) + F.when(F.pmod(number, F.lit(2)) == 1, F.lit(_B2)).otherwise(F.lit(_B1))
+
+
+def unfilled_stretches(schedule: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The longest unbroken stretches of scheduled intervals without a quote, per series.
+
+    ``schedule`` has consecutive intervals per ``series`` and ``quotes`` the
+    ``series`` and instant (``micros``, UTC) of every quote. Quotes are first
+    reduced to the intervals they fill. Those and the ends of the schedule
+    enclose the stretches, so empty intervals are counted and never listed.
+    """
+    number = interval_number(micros_of_ntz(F.col("interval_start")))
+    ends = schedule.groupBy("series").agg((F.min(number) - 1).alias("before"), (F.max(number) + 1).alias("after"))
+    filled = quotes.where("series is not null and micros is not null").select(
+        "series", interval_number(interval_start_micros(F.col("micros"))).alias("number")).distinct()
+    marks = filled.join(ends, "series").where("number > before and number < after").select("series", "number").unionByName(
+        ends.select("series", F.explode(F.array("before", "after")).alias("number")))
+    following = F.lead("number").over(Window.partitionBy("series").orderBy("number"))
+    return marks.withColumn("next", following).where("next > number + 1").select(
+        "series", ntz_from_micros(number_start(F.col("number") + 1)).alias("backfill_start"),
+        ntz_from_micros(number_start(F.col("next"))).alias("backfill_end"),
+        (F.col("next") - F.col("number") - 1).alias("intervals"))

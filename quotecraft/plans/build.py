@@ -10,15 +10,16 @@ Order of work:
 4. both change snapshots, computed from the written hourly marts;
 5. twelve checks: error checks summed from the profiles, warning checks on
    the snapshots and on freshness;
-6. publish only when no check has status ``error``: the marts are copied from
-   the staging folder and a signal row tells the export job that they are fresh.
+6. publish only when no check has status ``error``: a single row makes the
+   run's folder the one that readers and the export job use.
 """
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ from quotecraft.operators.hourly import HOURLY_COLUMNS, SERIES_KEYS, order_by_ho
 from quotecraft.operators.staging import stage_btc, stage_gold
 from quotecraft.plans import marts
 from quotecraft.plans.marts import RUN_CLOCK
-from quotecraft.sources.sinks import append_raw, materialize, replace_table
+from quotecraft.plans.published import publish_run
+from quotecraft.sources.sinks import materialize
 from quotecraft.sources.tables import new_run_dir, scan_table
 
 REPORT = StructType([
@@ -53,9 +55,12 @@ CHECK_ORDER = [
 
 @dataclass
 class BuildResult:
+    """A run's check report, its marts, their folder below the publish root, and whether no error check failed."""
+
     report: DataFrame
-    published: bool
+    passed: bool
     marts: dict[str, DataFrame]
+    folder: str
 
 
 def hourly_profile(staged: DataFrame, keys: list[str] = SERIES_KEYS) -> DataFrame:
@@ -175,38 +180,30 @@ def run_checks(profiles: dict[str, DataFrame], raw_gold: DataFrame, raw_coin: Da
     ])
 
 
-def signal_update(spark: SparkSession, signals: str, dataset: str, at: datetime) -> None:
-    """Append an update event for ``dataset``; downstream jobs start from these rows."""
-    row = spark.createDataFrame([(dataset, at.astimezone(timezone.utc).isoformat())], "dataset string, at string")
-    append_raw(row, signals)
-
-
-def transform_run(spark: SparkSession, raw_gold: DataFrame, raw_coin: DataFrame, publish_root: str,
-                  as_of: datetime = RUN_CLOCK, zone: str = LOCAL_ZONE) -> BuildResult:
-    """Run the whole hourly transform and publish only if no error check fails."""
+def build_run(spark: SparkSession, raw_gold: DataFrame, raw_coin: DataFrame, publish_root: str,
+              as_of: datetime = RUN_CLOCK, zone: str = LOCAL_ZONE) -> BuildResult:
+    """Build all marts of a run in a new folder below ``publish_root`` and check them; readers don't see them yet."""
     fresh = (quality.source_freshness(raw_coin, "bitcoin", "create_at_bi", as_of)
              .unionByName(quality.source_freshness(raw_gold, "gold", "create_at_bi", as_of)))
     fresh_rows = fresh.collect()  # freshness is known before any mart is built
-    staging_root = new_run_dir(spark, "build")
-    built, profiles = rebuild_with_profiles(spark, raw_gold, raw_coin, staging_root, as_of, zone)
+    folder = f"runs/{uuid.uuid4().hex[:12]}"
+    built, profiles = rebuild_with_profiles(spark, raw_gold, raw_coin, f"{publish_root}/{folder}", as_of, zone)
     known = spark.createDataFrame([tuple(r) for r in fresh_rows], fresh.schema)
     report_rows = run_checks(profiles, raw_gold, raw_coin, built["btc_and_gold_price"], built["btc_price_day_and_hr_change"],
                              built["gold_price_day_and_hr_change"], as_of, zone, freshness=known).collect()
     order = {n: i for i, n in enumerate(CHECK_ORDER)}
     report_rows = sorted(report_rows, key=lambda r: order.get(r["check_name"], len(order)))
     report = spark.createDataFrame([tuple(r) for r in report_rows], REPORT)
-    published = not any(r["status"] == "error" for r in report_rows)
-    if not published:
-        return BuildResult(report, False, built)
-
-    def copy(name: str, df: DataFrame):
-        order = order_by_hour(df) if name in ("btc_price_hr", "gold_price_hr") else None
-        return lambda: replace_table(df, f"{publish_root}/{name}", order)
-
-    run_concurrently([copy(n, df) for n, df in built.items()])
-    out = {name: spark.read.parquet(f"{publish_root}/{name}") for name in built}
-    signal_update(spark, f"{publish_root}/_signals", "market_marts", datetime.now(timezone.utc))
-    return BuildResult(report, True, out)
+    return BuildResult(report, not any(r["status"] == "error" for r in report_rows), built, folder)
+
+
+def transform_run(spark: SparkSession, raw_gold: DataFrame, raw_coin: DataFrame, publish_root: str,
+                  as_of: datetime = RUN_CLOCK, zone: str = LOCAL_ZONE) -> BuildResult:
+    """Run the whole hourly transform and publish its marts together, but only if no error check fails."""
+    result = build_run(spark, raw_gold, raw_coin, publish_root, as_of, zone)
+    if result.passed:
+        publish_run(spark, publish_root, result.folder, as_of)
+    return result
 
 
 def build_market_marts(spark: SparkSession, root: str, as_of: datetime = RUN_CLOCK) -> DataFrame:

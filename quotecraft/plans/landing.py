@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from quotecraft import schemas
-from quotecraft.sources import landing
-from quotecraft.sources.sinks import append_raw, replace_partitions
+from quotecraft.functions.time import utc_key
+from quotecraft.sources import landing, payloads
+from quotecraft.sources.sinks import append_raw, materialize, replace_partitions
 from quotecraft.sources.tables import file_provenance, new_run_dir, scan_table, table_exists
 
 # Stored FX snapshot rows keep the landing id so a later batch can tell which
@@ -59,9 +60,20 @@ def quarantined_responses(spark: SparkSession, root: str) -> DataFrame:
     return landing.quarantined_responses(_landed(spark, root))
 
 
-def latest_fx_rates(spark: SparkSession, root: str) -> DataFrame:
-    """The newest exchange rate of every base and quote currency, with its quote time and snapshot key."""
-    return landing.latest_rates(landing.fx_snapshot_candidates(_landed(spark, root)))
+def fx_rates_mart(landed: DataFrame) -> DataFrame:
+    """The newest rate of every base and currency, with its quote time and the key of its snapshot."""
+    return payloads.newest_rates(payloads.fx_quotes(landed)).select(
+        "base", "currency", "rate", "timestamp", utc_key(F.timestamp_micros("loaded")).alias("snapshot"))
+
+
+def fx_latest_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the table of newest exchange rates (replacing the stored one) and return it."""
+    return materialize(spark, fx_rates_mart(_landed(spark, root)), "fx_latest_rates", "table", new_run_dir(spark, "marts"))
+
+
+def payload_field_report(spark: SparkSession, root: str) -> DataFrame:
+    """The fields and value types that each feed's good responses carry, and whether they are loaded."""
+    return payloads.field_report(_landed(spark, root))
 
 
 def quote_file_provenance(spark: SparkSession, root: str) -> DataFrame:

@@ -21,16 +21,16 @@ from quotecraft.functions.text import plain_number_text, unhash_color
 from quotecraft.operators import quality
 from quotecraft.operators.staging import STAGED_COLUMNS
 from quotecraft.plans import marts
-from quotecraft.plans.build import rebuild_marts, rebuild_with_profiles, run_checks, run_concurrently
+from quotecraft.plans.build import rebuild_with_profiles, run_checks, run_concurrently, transform_run
+from quotecraft.plans.landing import fx_rates_mart
 from quotecraft.plans.marts import CHANGE_MARTS, RUN_CLOCK
+from quotecraft.plans.published import published_marts
 from quotecraft.schemas import STAGED
-from quotecraft.sources.sinks import export_csv, read_export
-from quotecraft.sources.tables import new_run_dir, scan_table, table_exists
+from quotecraft.sources.sinks import export_csv, materialize, read_export
+from quotecraft.sources.tables import new_run_dir, scan_table
 
 log = logging.getLogger(__name__)
 
-SIGNAL = StructType([StructField("dataset", StringType(), True), StructField("at", StringType(), True)])
-
 EXPORT_RESULT = StructType([
     StructField("table_name", StringType(), True),
     StructField("sheet_name", StringType(), True),
@@ -85,27 +85,40 @@ def export_tables(spark: SparkSession, manifest: DataFrame, tables: dict[str, Da
     return spark.createDataFrame(results, EXPORT_RESULT)
 
 
-def export_published(spark: SparkSession, publish_root: str, manifest: DataFrame, dest_root: str) -> DataFrame:
-    """Export from the marts of the last transform run that published.
+def export_published(spark: SparkSession, publish_root: str, manifest: DataFrame, dest_root: str,
+                     others: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Export the marts of the last transform run that published, and ``others`` by name.
 
-    A run publishes only when no error check fails and then appends a signal
-    row; without one there is nothing fit to export and this raises.
+    A run publishes only when no error check fails; before the first one there
+    is nothing fit to export and this raises.
     """
-    path = f"{publish_root}/_signals"
-    signals = spark.read.schema(SIGNAL).parquet(path) if table_exists(spark, path, SIGNAL) else None
-    if signals is None or not signals.where(F.col("dataset") == "market_marts").take(1):
+    tables = published_marts(spark, publish_root)
+    if not tables:
         raise RuntimeError(f"no published marts under {publish_root}: the transform has not succeeded")
-    tables = {name: spark.read.parquet(f"{publish_root}/{name}") for name in marts.MART_NAMES}
-    return export_tables(spark, manifest, tables, dest_root)
+    return export_tables(spark, manifest, {**tables, **(others or {})}, dest_root)
+
+
+def transform_and_export(spark: SparkSession, raw_gold: DataFrame, raw_coin: DataFrame, landed: DataFrame,
+                         manifest: DataFrame, publish_root: str, dest_root: str, as_of: datetime = RUN_CLOCK) -> DataFrame:
+    """Run the transform and, only if it succeeds, export every table that the manifest lists.
+
+    Besides the five marts that is ``fx_latest_rates``. A failed transform
+    raises, and no destination is touched.
+    """
+    result = transform_run(spark, raw_gold, raw_coin, publish_root, as_of)
+    if not result.passed:
+        failed = [r.check_name for r in result.report.where("status = 'error'").collect()]
+        raise RuntimeError(f"nothing exported, since the transform failed its checks: {', '.join(failed)}")
+    rates = materialize(spark, fx_rates_mart(landed), "fx_latest_rates", "table", f"{publish_root}/{result.folder}")
+    return export_published(spark, publish_root, manifest, dest_root, {"fx_latest_rates": rates})
 
 
 def export_market_tables(spark: SparkSession, root: str, as_of: datetime = RUN_CLOCK) -> DataFrame:
-    """Export every mart listed in the run-time manifest, after the marts are rebuilt."""
-    raw_gold, raw_coin = scan_table(spark, root, "raw_gold"), scan_table(spark, root, "raw_coin")
+    """Run the transform over a folder of tables and export what the run-time manifest lists."""
     run = new_run_dir(spark, "export")
-    built = rebuild_marts(spark, raw_gold, raw_coin, f"{run}/marts", as_of)
-    manifest = scan_table(spark, root, "export_manifest")
-    return export_tables(spark, manifest, built, f"{run}/sheets")
+    raw_gold, raw_coin, landed, manifest = (
+        scan_table(spark, root, name) for name in ("raw_gold", "raw_coin", "landed_responses", "export_manifest"))
+    return transform_and_export(spark, raw_gold, raw_coin, landed, manifest, f"{run}/published", f"{run}/sheets", as_of)
 
 
 def export_union_table(spark: SparkSession, root: str, as_of: datetime = RUN_CLOCK) -> DataFrame:
@@ -190,5 +203,6 @@ def send_price_alerts(spark: SparkSession, root: str, as_of: datetime = RUN_CLOC
     out = rows[0]
     for more in rows[1:]:
         out = out.unionByName(more)
+    out = materialize(spark, out, "price_alerts", "table", new_run_dir(spark, "alerts"))
     send_alerts(out, notifier)
     return out

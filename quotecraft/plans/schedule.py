@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotecraft.functions.time import as_utc, epoch_micros, ntz_literal
 from quotecraft.operators import intervals
 from quotecraft.plans.marts import RUN_CLOCK
 from quotecraft.sources.tables import scan_table
@@ -34,3 +35,11 @@ def interval_spine_catchup(spark: SparkSession, root: str, as_of: datetime = RUN
 def interval_spine_no_catchup(spark: SparkSession, root: str, as_of: datetime = RUN_CLOCK) -> DataFrame:
     """The run intervals each series gets when past intervals are skipped."""
     return intervals.interval_spine(scan_table(spark, root, "interval_bounds"), as_of, catchup=False)
+
+
+def backfill_plan(spark: SparkSession, root: str, as_of: datetime = RUN_CLOCK) -> DataFrame:
+    """The stretches of past run intervals in which a series has no quotes, for catch-up runs to refill."""
+    past = interval_spine_catchup(spark, root, as_of).where(F.col("interval_end") <= ntz_literal(as_utc(as_of)))
+    gold = scan_table(spark, root, "raw_gold").select(F.col("symbol").alias("series"), epoch_micros(F.col("timestamp")).alias("micros"))
+    coin = scan_table(spark, root, "raw_coin").select(F.col("fsym").alias("series"), F.unix_micros("create_at_bi").alias("micros"))
+    return intervals.unfilled_stretches(past, gold.unionAll(coin))

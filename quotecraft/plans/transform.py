@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from quotecraft.functions.time import LOCAL_ZONE, ntz_literal, whole_hours_between
 from quotecraft.operators import asof, quality
 from quotecraft.operators.candles import daily_candles
-from quotecraft.operators.hourly import FEED_KEYS, SERIES_KEYS, hourly_max, order_by_hour
+from quotecraft.operators.hourly import FEED_KEYS, SERIES_KEYS, hourly_max, moving_high, order_by_hour
+from quotecraft.operators.in_force import in_usd_and_thb
 from quotecraft.operators.staging import stage_btc, stage_gold, union_prices
 from quotecraft.plans import marts
 from quotecraft.plans.marts import RUN_CLOCK
+from quotecraft.sources.payloads import fx_quotes
 from quotecraft.sources.sinks import materialize
 from quotecraft.sources.tables import new_run_dir, scan_table
 
@@ -121,6 +123,21 @@ def daily_price_candles(spark: SparkSession, root: str) -> DataFrame:
     return daily_candles(union_prices(stage_gold(_gold(spark, root)), stage_btc(_coin(spark, root))))
 
 
+def moving_day_high(spark: SparkSession, root: str) -> DataFrame:
+    """Every hourly price of both feeds beside the highest price of the last 24 hours, all history."""
+    hourly = marts.feed_hourly(_gold(spark, root), _coin(spark, root))
+    return moving_high(hourly, FEED_KEYS).select(*FEED_KEYS, "rounded_timestamp", "price", "high_24h")
+
+
+def gold_price_usd_thb(spark: SparkSession, root: str) -> DataFrame:
+    """Every gold quote in dollars and baht, at the exchange rate in force when it was quoted."""
+    quotes = _gold(spark, root).select("symbol", "metal", "currency", "timestamp", "price")
+    dollar = fx_quotes(scan_table(spark, root, "landed_responses")).where("base = 'USD' and rate > 0")
+    rates = dollar.groupBy(F.upper("currency").alias("code"), F.col("timestamp").alias("since")).agg(
+        F.max_by("rate", "response_id").alias("value"))
+    return in_usd_and_thb(quotes, rates)
+
+
 def hour_gap_report(spark: SparkSession, root: str) -> DataFrame:
     """Every stretch of missing hours between consecutive buckets of each series."""
     hourly = marts.feed_hourly(_gold(spark, root), _coin(spark, root))
@@ -152,7 +169,9 @@ def check_staged_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 def check_accepted_types(spark: SparkSession, root: str) -> DataFrame:
     """Error test: every combined row has type 'btc' or 'gold'; one row per other value."""
-    return quality.check_accepted_values(btc_and_gold_price(spark, root), "type", ["btc", "gold"]).select("type", F.col("n").cast("long"))
+    prices = marts.btc_and_gold_price_mart(_gold(spark, root), _coin(spark, root))
+    counts = materialize(spark, prices.groupBy("type").agg(F.count("*").alias("n")), "rows_per_type", "table", new_run_dir(spark, "checks"))
+    return counts.where(F.col("type").isNotNull() & ~F.col("type").isin("btc", "gold"))
 
 
 def check_gold_non_negative(spark: SparkSession, root: str) -> DataFrame:

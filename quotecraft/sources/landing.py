@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, MapType, StringType, StructField, StructType, VariantType
 
 from quotecraft import schemas
 from quotecraft.functions.text import query_param
@@ -69,17 +69,21 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < F.lit(float("inf")), number)
 
 
-def member(body: Column, parsed: Column, name: str, kind) -> Column:
-    """Member ``name`` of a decoded body, null when its JSON value has the wrong kind.
+def parse(body: Column, schema: StructType) -> Column:
+    """A body decoded with a fixed schema, its text members as ``VARIANT`` for ``member`` to check."""
+    kinds = [StructField(f.name, VariantType() if isinstance(f.dataType, StringType) else f.dataType) for f in schema.fields]
+    return F.from_json(body, StructType(kinds))
 
-    ``from_json`` already nulls numbers that do not fit; for text members it
-    would keep a number or an object as its JSON text, so those are only kept
-    when the member itself is a JSON string.
+
+def member(parsed: Column, name: str, kind) -> Column:
+    """Member ``name`` of a parsed body, null when its JSON value has the wrong kind.
+
+    ``from_json`` already nulls numbers that do not fit; as text it would keep a
+    number or an object as its JSON text, so only a JSON string counts there.
     """
     value = parsed.getField(name)
     if isinstance(kind, StringType):
-        own = F.try_variant_get(F.try_parse_json(body), f"$.{name}", "variant")
-        return F.when(F.schema_of_variant(own) == "STRING", value)
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
     return finite(value) if isinstance(kind, DoubleType) else value
 
 
@@ -89,8 +93,9 @@ def fx_rates(body: Column) -> Column:
     return F.transform_values(texts, lambda _, rate: finite(rate.try_cast("double")))
 
 
-def _gold_fields(body: Column, parsed: Column) -> list[Column]:
-    return [member(body, parsed, n, t).alias(n) for n, t in schemas.GOLD_QUOTE_FIELDS]
+def _gold_fields(body: Column) -> list[Column]:
+    parsed = parse(body, schemas.GOLD_QUOTE)
+    return [member(parsed, n, t).alias(n) for n, t in schemas.GOLD_QUOTE_FIELDS]
 
 
 def _ok(landed: DataFrame, source: str) -> DataFrame:
@@ -122,18 +127,17 @@ def decode_gold_quotes(landed: DataFrame) -> DataFrame:
     A wrong-typed member nulls only its own column; a body that is not an
     object nulls them all.
     """
-    body = json_object(F.col("body"))
-    return _ok(landed, "gold").select("response_id", *_gold_fields(body, F.from_json(body, schemas.GOLD_QUOTE)))
+    return _ok(landed, "gold").select("response_id", *_gold_fields(json_object(F.col("body"))))
 
 
 def decode_fx_rates(landed: DataFrame) -> DataFrame:
     """Each good exchange-rate response with its base, quote time and full rate map."""
     body = json_object(F.col("body"))
-    q = F.from_json(body, FX_HEAD)
+    q = parse(body, FX_HEAD)
     return _ok(landed, "fx").select(
         "response_id",
         q.getField("timestamp").alias("timestamp"),
-        member(body, q, "base", StringType()).alias("base"),
+        member(q, "base", StringType()).alias("base"),
         fx_rates(body).alias("rates"),
     ).withColumn("n_rates", F.when(F.col("rates").isNotNull(), F.size("rates")))
 
@@ -179,8 +183,7 @@ def raw_columns(source: str) -> list[Column]:
         return [query_param(F.col("endpoint"), "fsym").alias("fsym"), finite(q.getField("USD")).alias("USD"),
                 finite(q.getField("THB")).alias("THB"), load_stamp_second(fetched).alias("create_at_bi")]
     if source == "gold":
-        q = F.from_json(body, schemas.GOLD_QUOTE)
-        return [*_gold_fields(body, q), scheduled_run_stamp(fetched).alias("create_at_bi")]
+        return [*_gold_fields(body), scheduled_run_stamp(fetched).alias("create_at_bi")]
     raise ValueError("source must be 'coin' or 'gold'")
 
 
@@ -200,12 +203,12 @@ def fx_snapshot_candidates(landed: DataFrame) -> DataFrame:
     The key is the fetch time in UTC written ``yyyy-MM-dd_HH-mm-ss``: no
     colons, so it is safe as a folder name on every file system.
     """
-    q = F.from_json(F.col("body"), FX_HEAD)
+    q = parse(F.col("body"), FX_HEAD)
     second = load_stamp_second(F.col("fetched_at"))
     return (_loadable(landed, "fx")
             .select(
                 "response_id",
-                member(F.col("body"), q, "base", StringType()).alias("base"),
+                member(q, "base", StringType()).alias("base"),
                 utc_key(second).alias("snapshot"),
                 q.getField("timestamp").alias("timestamp"),
                 fx_rates(F.col("body")).alias("rates"),
@@ -213,28 +216,6 @@ def fx_snapshot_candidates(landed: DataFrame) -> DataFrame:
             .where(F.col("base").isNotNull()))
 
 
-def latest_rates(candidates: DataFrame) -> DataFrame:
-    """The newest rate of every base and quote currency over all snapshots.
-
-    Each snapshot's rate map is exploded to one row per currency; the newest
-    is the one with the latest quote time, then the greatest landing id, so a
-    currency missing from the last snapshot keeps its previous rate. The
-    partial aggregate keeps one row per task and pair.
-    """
-    rows = candidates.select("base", "timestamp", "response_id", F.unix_micros("create_at_bi").alias("loaded"),
-                             F.explode("rates").alias("currency", "rate"))
-    # Two fixed-width hash aggregates: the newest landing of each quote time,
-    # then the newest quote time (a missing quote time loses to any other).
-    per_time = rows.groupBy("base", "currency", "timestamp").agg(
-        F.max_by("rate", "response_id").alias("rate"), F.max_by("loaded", "response_id").alias("loaded"))
-    order = F.coalesce(F.col("timestamp"), F.lit(-(2 ** 62)))
-    newest = per_time.groupBy("base", "currency").agg(
-        F.max("timestamp").alias("timestamp"), F.max_by("rate", order).alias("rate"),
-        F.max_by("loaded", order).alias("loaded"))
-    return newest.select("base", "currency", "rate", "timestamp",
-                         utc_key(F.timestamp_micros(F.col("loaded"))).alias("snapshot"))
-
-
 def latest_per_snapshot(candidates: DataFrame) -> DataFrame:
     """One row per (base, snapshot); the greatest ``response_id`` wins, as a later write would.
 

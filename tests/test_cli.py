@@ -17,7 +17,7 @@ def test_cli_writes_a_job_result(spark, tables, scratch_dir):
 
 
 def test_cli_lists_every_job():
-    assert {"build_market_marts", "stream_hourly_max", "latest_fx_rates"} <= set(cli.jobs())
+    assert {"build_market_marts", "stream_hourly_max", "fx_latest_rates"} <= set(cli.jobs())
 
 
 def test_clock_of_a_run(spark, tables):

@@ -58,6 +58,6 @@ def test_as_of_cut_reaches_the_scan(spark, tables):
 
 def test_alerts_and_fx_rates_use_no_loop_join_or_sort_aggregate(spark, tables):
     root = os.path.join(tables, "sf0.01")
-    for df in (publish.send_price_alerts(spark, root), landing.latest_fx_rates(spark, root)):
+    for df in (publish.send_price_alerts(spark, root), landing.fx_latest_rates(spark, root)):
         text = plan(df)
         assert not [op for op in SLOW if op in text], text

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import spark_rows
 from quotecraft.plans import marts
-from quotecraft.plans.build import CHECK_ORDER, transform_run
+from quotecraft.plans.build import CHECK_ORDER, build_run, transform_run
 from quotecraft.plans.publish import (
     alert_rows,
     alerting_tables,
@@ -19,8 +19,10 @@ from quotecraft.plans.publish import (
     export_tables,
     route_alerts,
     send_alerts,
+    transform_and_export,
 )
-from quotecraft.schemas import STAGED
+from quotecraft.plans.published import current_run, published_marts
+from quotecraft.schemas import LANDED, STAGED
 from quotecraft.sources.sinks import read_export
 from test_golden import AS_OF, coin_rows, gold_rows, golden
 
@@ -34,10 +36,30 @@ def test_clean_run_publishes_and_signals(spark, scratch_dir):
     assert list(report) == CHECK_ORDER
     assert report["gold_hr_change_time_diff"] == (1, "warn")
     assert all(s != "error" for _, s in report.values())
-    assert result.published
-    assert sorted(os.listdir(f"{scratch_dir}/pub")) == sorted([*marts.MART_NAMES, "_signals"])
-    assert spark.read.parquet(f"{scratch_dir}/pub/btc_and_gold_price").count() == 9
-    assert spark.read.parquet(f"{scratch_dir}/pub/_signals").first().dataset == "market_marts"
+    assert result.passed
+    run = current_run(spark, f"{scratch_dir}/pub")
+    assert (run.number, run.folder, run.as_of.astimezone(UTC)) == (1, result.folder, AS_OF)
+    seen = published_marts(spark, f"{scratch_dir}/pub")
+    assert sorted(seen) == sorted(marts.MART_NAMES)
+    assert seen["btc_and_gold_price"].count() == 9
+
+
+def test_readers_see_one_run_until_the_next_is_published(spark, scratch_dir):
+    gold, coin = golden(spark)
+    root = f"{scratch_dir}/pub"
+    rows = lambda: {name: df.count() for name, df in published_marts(spark, root).items()}
+    build_run(spark, gold, coin, root, AS_OF)  # breaks off before publishing
+    assert current_run(spark, root) is None and rows() == {}
+    transform_run(spark, gold, coin, root, AS_OF)
+    first = rows()
+    twice = gold.unionAll(gold)
+    build_run(spark, twice, coin, root, AS_OF)
+    assert rows() == first
+    assert not transform_run(spark, gold.unionAll(gold_rows(spark, [("X", "USD", -1.0, 1769367900)])), coin, root, AS_OF).passed
+    assert rows() == first
+    transform_run(spark, twice, coin, root, AS_OF)
+    assert current_run(spark, root).number == 2
+    assert rows() == {**first, "btc_and_gold_price": first["btc_and_gold_price"] + gold.count()}
 
 
 def test_error_check_blocks_publishing(spark, scratch_dir):
@@ -47,8 +69,8 @@ def test_error_check_blocks_publishing(spark, scratch_dir):
     report = {r.check_name: (r.failures, r.status) for r in result.report.collect()}
     assert report["gold_price_non_negative"] == (1, "error")
     assert report["stg_btc_price_not_null"] == (1, "error")
-    assert not result.published
-    assert not os.path.exists(f"{scratch_dir}/pub")
+    assert not result.passed
+    assert current_run(spark, f"{scratch_dir}/pub") is None
 
 
 def test_exports_follow_the_manifest(spark, scratch_dir):
@@ -117,3 +139,21 @@ def test_gated_export_needs_a_published_run(spark, scratch_dir):
     transform_run(spark, gold, coin, f"{scratch_dir}/pub", AS_OF)
     res = export_published(spark, f"{scratch_dir}/pub", manifest, f"{scratch_dir}/sheets").collect()
     assert [(r.status, r.rows_exported) for r in res] == [("exported", 4)]
+
+
+def test_a_failed_transform_leaves_destinations_as_they_were(spark, scratch_dir):
+    gold, coin = golden(spark)
+    # A made-up response.
+    body = '{"timestamp":5,"base":"EUR","rates":{"USD":1.5}}'
+    landed = spark.createDataFrame([(1, "fx", "/fx", 200, body, datetime(2026, 1, 1, tzinfo=UTC))], LANDED)
+    manifest = spark.createDataFrame([("fx_latest_rates", "fx"), ("btc_and_gold_price", "all"), ("x", "y")],
+                                     "table_name string, sheet_name string")
+    places = (manifest, f"{scratch_dir}/pub", f"{scratch_dir}/sheets", AS_OF)
+    res = transform_and_export(spark, gold, coin, landed, *places)
+    want = {("fx_latest_rates", "exported", 1), ("btc_and_gold_price", "exported", 9), ("x", "failed", None)}
+    assert {(r.table_name, r.status, r.rows_exported) for r in res.collect()} == want
+    before = spark_rows(read_export(spark, f"{scratch_dir}/sheets/all", STAGED))
+    bad = gold.unionAll(gold_rows(spark, [("X", "USD", -1.0, 1769367900)]))
+    with pytest.raises(RuntimeError, match="gold_price_non_negative"):
+        transform_and_export(spark, bad, coin, landed, *places)
+    assert spark_rows(read_export(spark, f"{scratch_dir}/sheets/all", STAGED)) == before
