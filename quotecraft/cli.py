@@ -18,7 +18,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotecraft.plans import build, landing, monitoring, publish, schedule, transform
+from quotecraft.plans import build, fx_days, landing, monitoring, publish, schedule, transform
 from quotecraft.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -78,6 +78,9 @@ def jobs() -> dict[str, Job]:
         "payload_field_report": landing.payload_field_report,
         "gold_price_usd_thb": transform.gold_price_usd_thb,
         "moving_day_high": transform.moving_day_high,
+        "price_comovement": transform.price_comovement,
+        "compact_fx_snapshots": fx_days.compact_fx_snapshots,
+        "stream_repeated_landings": streams.stream_repeated_landings,
         "backfill_plan": schedule.backfill_plan,
     }
 

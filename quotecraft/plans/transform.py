@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quotecraft.functions.time import LOCAL_ZONE, ntz_literal, whole_hours_between
 from quotecraft.operators import asof, quality
 from quotecraft.operators.candles import daily_candles
+from quotecraft.operators.comovement import comovement, daily_returns
 from quotecraft.operators.hourly import FEED_KEYS, SERIES_KEYS, hourly_max, moving_high, order_by_hour
 from quotecraft.operators.in_force import in_usd_and_thb
 from quotecraft.operators.staging import stage_btc, stage_gold, union_prices
@@ -30,6 +31,13 @@ from quotecraft.sources.tables import new_run_dir, scan_table
 LOOKUP_TIME = datetime(2026, 1, 20, 12, 0, 0)
 
 
+# Series whose daily changes others are compared with.
+BENCHMARKS = {
+    "bitcoin": "type = 'btc' and series = 'BTC'",
+    "gold": "type = 'gold' and series = 'HUBX:XAUUSD' and currency = 'USD'",
+}
+
+
 def _gold(spark: SparkSession, root: str) -> DataFrame:
     return scan_table(spark, root, "raw_gold")
 
@@ -123,6 +131,15 @@ def daily_price_candles(spark: SparkSession, root: str) -> DataFrame:
     return daily_candles(union_prices(stage_gold(_gold(spark, root)), stage_btc(_coin(spark, root))))
 
 
+def price_comovement(spark: SparkSession, root: str) -> DataFrame:
+    """How closely the daily changes of every series follow those of bitcoin and of gold in dollars."""
+    run = new_run_dir(spark, "returns")
+    returns = materialize(spark, daily_returns(daily_price_candles(spark, root)), "daily_returns", "table", run)
+    marks = [returns.where(mark).select(F.lit(name).alias("benchmark"), "day", F.col("change").alias("follows"))
+             for name, mark in BENCHMARKS.items()]
+    return comovement(returns, marks[0].unionAll(marks[1]))
+
+
 def moving_day_high(spark: SparkSession, root: str) -> DataFrame:
     """Every hourly price of both feeds beside the highest price of the last 24 hours, all history."""
     hourly = marts.feed_hourly(_gold(spark, root), _coin(spark, root))

@@ -16,7 +16,9 @@ from quotecraft.plans.landing import read_fx_snapshots
 from quotecraft.sources.tables import new_run_dir
 from quotecraft.streaming.hourly import quote_stream
 from quotecraft.streaming.hourly import stream_hourly_max as start_hourly_max
-from quotecraft.streaming.ingest import LANDED_FILES, await_all, stream_ingest, stream_land_fx
+from quotecraft.streaming.ingest import LANDED_FILES, await_all, landed_stream, stream_ingest, stream_land_fx
+from quotecraft.streaming.repeats import repeated_landings
+from quotecraft.streaming.repeats import stream_repeated_landings as start_repeated_landings
 
 
 def _ingest(spark: SparkSession, root: str, source: str, table: str, schema) -> DataFrame:
@@ -43,6 +45,13 @@ def stream_land_fx_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return read_fx_snapshots(spark, f"{out}/fx_snapshots")
 
 
+def stream_repeated_landings(spark: SparkSession, root: str) -> DataFrame:
+    """Keep every landed response as it arrives; returns the report of those landed more than once."""
+    out = new_run_dir(spark, "stream-repeats")
+    start_repeated_landings(landed_stream(spark, root), f"{out}/store", f"{out}/_checkpoints").awaitTermination()
+    return repeated_landings(spark, f"{out}/store")
+
+
 def stream_hourly_max(spark: SparkSession, root: str) -> DataFrame:
     """Hourly maxima of all gold and coin series, kept current from the raw quote streams."""
     out = new_run_dir(spark, "stream-hourly")

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from compare import diff, duck_rows, spark_rows
-from quotecraft.plans import build, landing, monitoring, publish, schedule, transform
+from quotecraft.plans import build, fx_days, landing, monitoring, publish, schedule, transform
 from quotecraft.plans.sql_statements import available, load
 from quotecraft.streaming import jobs as streams
 
@@ -19,7 +19,7 @@ JOBS = {
     **{n: getattr(transform, n) for n in [
         "stage_coin_quotes", "stage_gold_quotes", "btc_and_gold_price", "btc_price_hr", "gold_price_hr",
         "btc_price_day_and_hr_change", "gold_price_day_and_hr_change", "price_as_of", "latest_hourly_price",
-        "hourly_changes", "hour_gap_report", "daily_price_candles", "moving_day_high", "gold_price_usd_thb", "check_staged_not_null", "check_accepted_types",
+        "hourly_changes", "hour_gap_report", "daily_price_candles", "moving_day_high", "gold_price_usd_thb", "price_comovement", "check_staged_not_null", "check_accepted_types",
         "check_gold_non_negative", "check_hour_gap", "check_anchor_hour"]},
     **{n: getattr(monitoring, n) for n in [
         "source_freshness", "series_freshness", "feeds_ready_gate", "repeated_gold_rows", "late_gold_loads",
@@ -31,10 +31,11 @@ JOBS = {
     **{n: getattr(schedule, n) for n in [
         "assign_interval", "quotes_per_interval", "interval_spine_catchup", "interval_spine_no_catchup", "backfill_plan"]},
     **{n: getattr(streams, n) for n in [
-        "stream_ingest_coin_responses", "stream_ingest_gold_responses", "stream_hourly_max"]},
+        "stream_ingest_coin_responses", "stream_ingest_gold_responses", "stream_hourly_max", "stream_repeated_landings"]},
     "export_union_table": publish.export_union_table,
     "send_price_alerts": publish.send_price_alerts,
     "build_market_marts": build.build_market_marts,
+    "compact_fx_snapshots": fx_days.compact_fx_snapshots,
     "land_fx_snapshots": landing.land_fx_snapshots,
     "stream_land_fx_snapshots": streams.stream_land_fx_snapshots,
 }
