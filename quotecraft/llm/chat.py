@@ -22,7 +22,8 @@ MARKERS = ("### System: ", "### User: ", "### Assistant: ", "</turn>", "### Role
 ROLES = {"system": 0, "user": 1, "assistant": 2}
 TURN_END, ROLE_START, ROLE_END = 3, 4, 5
 FIRST_RESERVED = 50257
-CONTROL = re.compile(r"(\\*)(" + "|".join(map(re.escape, MARKERS)) + r"|\Z)")
+# Only from the start of a run of backslashes, and never part of it again: long runs stay linear.
+CONTROL = re.compile(r"(?<!\\)(\\*+)(" + "|".join(map(re.escape, MARKERS)) + r"|\Z)")
 
 
 def escape(text: str) -> str:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from quotecraft.llm.storage import stored
 from quotecraft.llm.words import SHINGLE_WORDS, blocks, mix, normal_text, shingles
 
 CONTAINMENT = 0.8
@@ -102,8 +103,9 @@ def contained_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", i
     passes = max(1, -(-normal.count() // ITEMS_PER_PASS))
     rows = docs.select(F.col(doc_id).alias("doc_id"), normal_text(F.col(text)).alias("text"))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-    return reduce(DataFrame.unionAll, (
-        _search(rows, normal.where(part == i).toPandas(), normal.schema["item_id"], containment) for i in range(passes)))
+    found = (_search(rows, normal.where(part == i).toPandas(), normal.schema["item_id"], containment) for i in range(passes))
+    # With several passes each is finished and stored before the next one's items are read.
+    return reduce(DataFrame.unionAll, (stored(one, "contained-items") if passes > 1 else one for one in found))
 
 
 def _search(rows: DataFrame, items: pd.DataFrame, item_field: StructField, containment: float) -> DataFrame:

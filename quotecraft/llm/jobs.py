@@ -75,7 +75,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'archives')}/warc"
     write_archives(corpus_table(spark, root, "pages"), path)
     records = read_archives(spark.read.format("binaryFile").load(path), payloads=False)
-    page = lambda urn: F.regexp_extract(urn, "<urn:page:(-?[0-9]+)>", 1).cast("long")
+    page = lambda urn: F.regexp_extract(urn, "<urn:page:(-?[0-9]+)>", 1).try_cast("long")
     return records.where("record_type != 'quarantined'").select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"))

@@ -1,10 +1,10 @@
 """Near-duplicate documents by order MinHash, verified by banded alignment.
 
-A document is its sequence of five-word shingles. Each sketch samples the two
-shingles with the smallest hashes, labelled by occurrence so that repetition
-counts, and keeps their order in the text. Documents that share a sketch are
-candidates, and their shingle sequences are aligned: the edit distance may be
-a fifth of the longer sequence at most. A few pairs per document connect most
+Each sketch samples the two five-word shingles of a document with the smallest
+hashes, labelled by occurrence so that repetition counts, and keeps their order
+in the text. Documents that share a sketch are candidates, and their words are
+aligned: the edit distance may be a fifth of the longer text's words at most, so
+a changed word counts once and not with every shingle that holds it. A few pairs per document connect most
 groups; then all other pairs that share a sketch are compared unless they are
 in one group already.
 """
@@ -21,10 +21,10 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from quotecraft.llm.components import components
 from quotecraft.llm.storage import stored
-from quotecraft.llm.words import blocks, mix, normal_text, shingles
+from quotecraft.llm.words import blocks, mix, normal_text, sequences, shingles
 
 SIMILARITY = 0.8
-# Two documents at the threshold share 2/3 of their shingles: all sketches miss them once in 12,000 times.
+# Documents with 5% of their words changed share about 3/5 of their shingles: all sketches miss them once in 1,000 times.
 SKETCHES = 16
 PLACE_BITS = np.uint64(24)
 PLACES = np.uint64((1 << 24) - 1)
@@ -93,6 +93,13 @@ def _distances(pairs: list[tuple[np.ndarray, np.ndarray]], half: int) -> np.ndar
     return out
 
 
+def _in_common(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words two sequences share, repeats counted."""
+    (x, nx), (y, ny) = np.unique(a, return_counts=True), np.unique(b, return_counts=True)
+    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+    return int(np.minimum(nx[i], ny[j]).sum())
+
+
 def aligned(pairs: Sequence[tuple[np.ndarray, np.ndarray]], similarity: float = SIMILARITY) -> np.ndarray:
     """Whether each pair of sequences has an edit distance of at most ``1 - similarity`` of the longer one.
 
@@ -103,7 +110,7 @@ def aligned(pairs: Sequence[tuple[np.ndarray, np.ndarray]], similarity: float =
     allowed = np.floor((1 - similarity) * longer + 1e-9).astype("int64")
     out = np.zeros(len(pairs), bool)
     # What two sequences have in common bounds their similarity from above.
-    common = np.array([len(np.intersect1d(a, b)) + len(a) - len(np.unique(a)) for a, b in pairs], "int64")
+    common = np.array([_in_common(a, b) for a, b in pairs], "int64")
     apart = np.array([abs(len(a) - len(b)) for a, b in pairs], "int64")
     open_ = np.flatnonzero((longer - common <= allowed) & (apart <= allowed))
     for wide in (False, True):
@@ -162,7 +169,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
         for batch in batches:
             both = []
             for side in ("text_a", "text_b"):
-                runs, at = shingles(batch[side].tolist())
+                runs, at = sequences(batch[side].tolist())
                 both.append([runs[x:y] for x, y in zip(at[:-1], at[1:], strict=True)])
             yield batch[["a", "b"]][aligned(list(zip(*both, strict=True)), similarity)]
 
@@ -179,10 +186,10 @@ def unlinked(texts: Sequence[str], sketches: np.ndarray, groups: np.ndarray, sid
     Pairs that share an earlier sketch are left to that one. Two groups that
     a link joins count as one from then on.
     """
-    runs, at = shingles(texts)
+    runs, at = sequences(texts)
     parts = [runs[x:y] for x, y in zip(at[:-1], at[1:], strict=True)]
-    distinct = [np.unique(p) for p in parts]
-    sizes, kinds = np.diff(at), np.array([len(d) for d in distinct])
+    distinct, times = zip(*[np.unique(p, return_counts=True) for p in parts], strict=True)
+    sizes, kinds, times = np.diff(at), np.array([len(d) for d in distinct]), np.concatenate(times)
     names, codes = np.unique(np.concatenate(distinct), return_inverse=True)
     starts = np.cumsum(kinds) - kinds
     across, groups, out = len(np.unique(sides)) > 1, groups.copy(), []
@@ -193,8 +200,9 @@ def unlinked(texts: Sequence[str], sketches: np.ndarray, groups: np.ndarray, sid
         if not len(rest):
             continue
         held = np.zeros(len(names), "int32")
-        held[codes[starts[a]:starts[a] + kinds[a]]] = 1
-        common = np.add.reduceat(held[codes], starts)[rest] + sizes[a] - kinds[a]
+        own = slice(starts[a], starts[a] + kinds[a])
+        held[codes[own]] = times[own]
+        common = np.add.reduceat(np.minimum(held[codes], times), starts)[rest]
         longer = np.maximum(sizes[rest], sizes[a])
         rest = rest[longer - common <= np.floor((1 - similarity) * longer + 1e-9)]
         for b in rest[aligned([(parts[a], parts[b]) for b in rest], similarity)] if len(rest) else ():

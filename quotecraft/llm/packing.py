@@ -29,7 +29,7 @@ def tokenized(docs: DataFrame, doc_id: str, text: str, vocabulary: str, end_id:
     def encode_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, offset = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [np.append(encode(t, vocabulary), np.uint32(end_id)) for t in batch["text"]]
+            ids = [np.append(encode(t, vocabulary, control=True), np.uint32(end_id)) for t in batch["text"]]
             sizes = np.array([len(x) for x in ids], "int64")
             ends = offset + np.cumsum(sizes)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "part": part, "part_offset": ends - sizes,

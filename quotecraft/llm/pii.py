@@ -40,7 +40,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
-SECRET = re.compile(r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{20,200}+(?![A-Za-z0-9_/+=-])")
+SECRET = re.compile(r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{20,}+={0,2}+(?![A-Za-z0-9_/+=-])")
 
 
 def luhn(digits: str) -> bool:
@@ -72,6 +72,11 @@ def _small(part: str) -> bool:
     return len(part) <= 3 and int(part or 0) <= 255
 
 
+def _account(span: str) -> bool:
+    code = span.replace(" ", "")
+    return 15 <= len(code) <= 34 and mod97(code)
+
+
 def _digits(span: str) -> str:
     return "".join(c for c in span if "0" <= c <= "9")
 
@@ -92,8 +97,12 @@ def _propose(text: str) -> Iterator[tuple[str, int, int]]:
             if 9 <= len(_digits(m[0])) <= 15:
                 yield "phone", m.start(), m.end()
     for m in IBAN.finditer(text):
-        if 15 <= len(code := m[0].replace(" ", "")) <= 34 and mod97(code):
-            yield "iban", m.start(), m.end()
+        span = m[0]
+        # Capitals that follow an account code look like its last groups.
+        while " " in span and not _account(span):
+            span = span.rpartition(" ")[0]
+        if _account(span):
+            yield "iban", m.start(), m.start() + len(span)
     for m in SECRET.finditer(text):
         if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]):
             yield "secret", m.start(), m.end()
@@ -139,7 +148,11 @@ def redacted(texts: pd.Series) -> pd.Series:
 
 
 def find_pii(docs: DataFrame, text: str = "text", into: str = "pii") -> DataFrame:
-    """Add the personal-data spans of each whole text; a null or empty text has none."""
+    """Add the personal-data spans of each whole text as column ``into``, replacing one of that name.
+
+    A null or empty text has none. Every row is searched by itself, so repeated
+    rows get equal spans and an empty table stays empty.
+    """
     return docs.withColumn(into, pii_spans(F.col(text)))
 
 

@@ -28,12 +28,13 @@ VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 REVISIT_BYTES = 1000
 PAGES_PER_FILE = 5000
 BATCH_BYTES = 16 << 20
+FIRST_CHUNK = 4096
 
 
 def _record(kind: Column, page: Column, url: Column, digest: Column, original: Column, size: Column, html: Column) -> Column:
     """One archive record as text, without the blank lines that close it."""
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(CRLF))
-    urn = lambda id_: F.concat(F.lit("<urn:page:"), id_.cast("string"), F.lit(">"))
+    urn = lambda id_: F.concat(F.lit("<urn:page:"), F.coalesce(id_.cast("string"), F.concat(F.lit("unnamed-"), digest)), F.lit(">"))
     # Control characters would end a header early.
     target = F.regexp_replace(F.coalesce(url, F.lit("about:blank")), r"[\x00-\x20\x7f]", "%20")
     revisit = kind == "revisit"
@@ -56,7 +57,8 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYT
 
     Of pages with equal payloads of at least ``revisit_bytes`` the one with
     the largest ``page_id`` holds the payload and the others refer to it. Null
-    html is an empty payload. An empty table gives an empty folder.
+    html is an empty payload. A page without an id is recorded under its payload's
+    digest. An empty table gives an empty folder.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     rows = pages.select("page_id", "url", html.alias("html")).withColumn("digest", F.sha1("html")).withColumn(
@@ -108,13 +110,17 @@ def parse_record(data: bytes, at: int) -> tuple[dict, int] | None:
 
 def _member(data: bytes, at: int) -> tuple[dict, int] | None:
     """The record in the gzip member that starts at a byte."""
-    unzip = zlib.decompressobj(31)
+    unzip, parts, size, rest = zlib.decompressobj(31), [], FIRST_CHUNK, memoryview(data)
     try:
-        plain = unzip.decompress(memoryview(data)[at:])
+        # What a chunk holds beyond the member is copied, so chunks start small and grow with the member.
+        while not unzip.eof and at < len(data):
+            parts.append(unzip.decompress(rest[at:at + size]))
+            at, size = min(at + size, len(data)), size * 2
     except zlib.error:
         return None
+    plain = b"".join(parts)
     found = parse_record(plain, 0) if unzip.eof else None
-    return (found[0], len(data) - len(unzip.unused_data)) if found and found[1] == len(plain) else None
+    return (found[0], at - len(unzip.unused_data)) if found and found[1] == len(plain) else None
 
 
 def salvage(data: bytes) -> Iterator[dict]:

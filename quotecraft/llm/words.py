@@ -14,9 +14,14 @@ BLANK = 32
 BLOCK_BYTES = 1 << 20
 
 
+# Scripts written without blanks between words; each of their letters counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+
+
 def normal_text(text: Column) -> Column:
     """Lower-case words of letters and digits with one blank between them; a null text is empty."""
-    return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), UNSPACED, " $1 ")
+    return F.trim(F.regexp_replace(spaced, r"[^\p{L}\p{N}]+", " "))
 
 
 def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -53,6 +58,12 @@ def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return mix(np.add.reduceat(values * powers[place], starts)), counts
 
 
+def sequences(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of normal texts in order, and where each text's words start and end."""
+    words, counts = word_hashes(texts)
+    return words, np.append(0, np.cumsum(counts))
+
+
 def shingles(texts: Sequence[str], size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words in text order, and where each text's runs start and end.
 

@@ -10,7 +10,7 @@ from quotecraft.llm import neardup
 from quotecraft.llm.components import components
 from quotecraft.llm.decontamination import contained_items
 from quotecraft.llm.neardup import aligned, near_duplicates
-from quotecraft.llm.words import shingles
+from quotecraft.llm.words import sequences
 
 
 def words(rng, n):
@@ -88,7 +88,7 @@ def test_near_copies_that_share_a_template_with_many_others(spark, monkeypatch):
     texts = [template + words(rng, 54) for _ in range(150)]
     # The copies differ in one stretch of their own part.
     texts += [t[:150 + cut] + words(rng, 30) + t[180 + cut:] for t in texts[50:] for cut in [rng.randrange(24)]]
-    runs, at = shingles([" ".join(t) for t in texts])
+    runs, at = sequences([" ".join(t) for t in texts])
     parts = [runs[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
     pairs = [(a, b) for a in range(len(texts)) for b in range(a)]
     links = [p for p, near in zip(pairs, aligned([(parts[a], parts[b]) for a, b in pairs]), strict=True) if near]
@@ -98,6 +98,29 @@ def test_near_copies_that_share_a_template_with_many_others(spark, monkeypatch):
     assert got == {i: i - 100 if i >= 150 else i for i in range(250)}
 
 
+def test_copies_with_a_few_changed_words_are_found(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(300):
+        text = words(rng, 200)
+        # Every fifth pair has 40% of its words changed and is no near copy.
+        changed = rng.sample(range(200), 80 if i % 5 == 0 else 10)
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join("new" + str(rng.random())[2:8] if k in changed else w for k, w in enumerate(text)))]
+    got = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[2 * i] == 2 * i for i in range(300))
+    found = [got[2 * i + 1] == 2 * i for i in range(300)]
+    assert not any(found[::5])
+    assert sum(found) >= 0.95 * 240
+
+
+def test_items_in_scripts_without_blanks(spark):
+    # A made-up question and text.
+    item, filler = "月亮为什么会发光", "今天我们去河边散步看到了很多鸟和鱼"
+    docs = spark.createDataFrame([(1, filler + item + "？" + filler), (2, filler), (3, item[:4])], "doc_id long, text string")
+    found = contained_items(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [tuple(r) for r in found] == [(1, 7, 1.0)]
+
+
 def test_benchmark_items_inside_long_documents(spark):
     rng = random.Random(4)
     items = [(i, " ".join(words(rng, rng.randrange(12, 70)))) for i in range(60)] + [(90, None), (91, "too short"), (92, "")]

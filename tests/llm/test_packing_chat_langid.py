@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 from hypothesis import given, settings
@@ -21,7 +22,6 @@ VOCABULARY = vocabulary_path()
 
 def plain_ids(text):
     reference = Tokenizer.from_file(os.path.join(os.path.dirname(VOCABULARY), "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     return reference.encode(text or "", add_special_tokens=False).ids
 
 
@@ -43,7 +43,7 @@ def test_packing_round_trip(spark):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([*MARKERS, "\\", "a", " ", "\n", "### ", "é"]), max_size=12).map("".join))
+@given(st.lists(st.sampled_from([*MARKERS, "<|endoftext|>", "\\", "a", " ", "\n", "### ", "é"]), max_size=12).map("".join))
 def test_escaping_is_reversible_and_hides_markers(text):
     assert unescape(escape(text)) == text
     ids, mask = assemble([("user", text), ("assistant", text), ("tool", text)], VOCABULARY)
@@ -52,6 +52,13 @@ def test_escaping_is_reversible_and_hides_markers(text):
     assert learned == text
 
 
+def test_long_runs_of_backslashes_take_linear_time():
+    text = "\\" * 300_000 + "x" + "\\" * 300_000
+    started = time.monotonic()
+    assert unescape(escape(text)) == text and len(escape(text)) == 900_001
+    assert time.monotonic() - started < 5
+
+
 def test_conversations_of_odd_rows(spark):
     rows = [(1, 1, "assistant", "b"), (1, 0, "user", "a"), (1, 1, "assistant", "b"), (2, None, None, None),
             (None, 3, "assistant", "")]

@@ -64,3 +64,13 @@ def test_odd_rows(spark):
     assert {r.text: r.s for r in found} == {None: "", "": "", rows[2][1]: "email:5:22", rows[3][1]: "phone:4:19"}
     assert [r.text for r in redact_pii(docs).collect()] == [None, "", "mail <EMAIL>", "née <PHONE>"]
     assert redact_pii(docs.limit(0)).count() == 0
+
+
+def test_long_and_padded_secrets_and_accounts_before_capitals():
+    # All made up; the account code has a right checksum.
+    for key in ("a1B2" * 75, "c2VjcmV0LWtleS0wMDE5Mzg0NzU2" + "==", "x9" * 5000 + "="):
+        text = f"token = {key} end"
+        assert [text[s["start"]:s["end"]] for s in find_spans(text)] == [key]
+    for after in (" EUR", " EUR 5000 PAID", "", ", EUR"):
+        text = f"account BE68 5390 0754 7034{after}"
+        assert [(s["kind"], text[s["start"]:s["end"]]) for s in find_spans(text)] == [("iban", "BE68 5390 0754 7034")]

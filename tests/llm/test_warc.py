@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import os
+import time
 
 from quotecraft.llm.warc import RECORD_END, parse_record, read_archives, salvage, write_archives
 
@@ -32,6 +33,18 @@ def test_round_trip_with_revisits_and_odd_rows(spark, scratch_dir):
     write_archives(pages.limit(0), path + "-empty")
 
 
+def test_many_small_members_and_pages_without_an_id(spark, scratch_dir):
+    member = gzip.compress(record(os.urandom(1200)))
+    data = member * (50_000_000 // len(member))
+    started = time.monotonic()
+    assert sum("payload" in r for r in salvage(data)) == len(data) // len(member)
+    assert time.monotonic() - started < 60
+    pages = spark.createDataFrame([(None, "u", "a"), (5, "u", "x" * 2000), (None, "u", "x" * 2000)], "page_id long, url string, html string")
+    write_archives(pages, f"{scratch_dir}/warc")
+    rows = read_archives(spark.read.format("binaryFile").load(f"{scratch_dir}/warc")).collect()
+    assert sorted(r.payload_bytes for r in rows) == [1, 2000, 2000]
+
+
 def test_salvage_skips_damage_and_reports_every_byte():
     a, b, c = record(b"one"), record(b"two"), record(b"three")
     for damage in (b"junk", b"WARC/1.1\r\nContent-Length: 99999\r\n\r\n", a.replace(b"one", b"0ne"), gzip.compress(b)[:-9],
