@@ -14,13 +14,15 @@ BLANK = 32
 BLOCK_BYTES = 1 << 20
 
 
-# Scripts written without blanks between words; each of their letters counts as a word.
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+# Thai to Lao, Burmese, Khmer, Japanese kana and Chinese are written without blanks between words; each character counts as one.
+UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
 
 
 def normal_text(text: Column) -> Column:
     """Lower-case words of letters and digits with one blank between them; a null text is empty."""
-    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), UNSPACED, " $1 ")
+    lower = F.lower(F.coalesce(text, F.lit("")))
+    # One range is quickly looked through, and most texts have nothing in it.
+    spaced = F.when(lower.rlike(r"[\u0E00-\x{3FFFF}]"), F.regexp_replace(lower, UNSPACED, " $1 ")).otherwise(lower)
     return F.trim(F.regexp_replace(spaced, r"[^\p{L}\p{N}]+", " "))
 
 
