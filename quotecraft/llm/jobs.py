@@ -82,9 +82,10 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """How unlike trusted text each document reads; those labelled good and not toxic are trusted."""
-    trusted = corpus_table(spark, root, "labels").where("quality = 1 and toxic = 0")
-    return rate_quality(corpus_table(spark, root, "documents"), trusted)
+    """How unlike trusted text each document reads, and its toxic words; those labelled good and not toxic are trusted."""
+    labels = corpus_table(spark, root, "labels")
+    return rate_quality(corpus_table(spark, root, "documents"), labels.where("quality = 1 and toxic = 0"),
+                        labels.where("toxic = 1"))
 
 
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
