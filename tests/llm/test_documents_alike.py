@@ -10,6 +10,7 @@ from quotecraft.llm import neardup
 from quotecraft.llm.components import components
 from quotecraft.llm.decontamination import contained_items
 from quotecraft.llm.neardup import aligned, near_duplicates
+from quotecraft.llm.storage import stored
 from quotecraft.llm.words import sequences
 
 
@@ -150,3 +151,21 @@ def test_benchmark_items_inside_long_documents(spark):
                 assert (d, i) in got
     assert (200, 0) in got and (201, 0) not in got
     assert contained_items(table.limit(0), bench).count() == contained_items(table, bench.limit(0)).count() == 0
+
+
+def test_no_join_gathers_a_table_of_the_corpus_on_the_driver(spark, monkeypatch):
+    plans = []
+
+    def kept(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, label)
+
+    monkeypatch.setattr(neardup, "stored", kept)
+    monkeypatch.setattr("quotecraft.llm.components.stored", kept)
+    rng = random.Random(9)
+    text = words(rng, 60)
+    docs = spark.createDataFrame([(i, " ".join(edited(rng, text, i % 3))) for i in range(12)], "doc_id long, text string")
+    found = near_duplicates(docs)
+    assert {r.class_id for r in found.collect()} == {0}
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in p for p in plans) > 5 and not any("BroadcastHashJoin" in p for p in plans)
