@@ -6,12 +6,14 @@ import os
 import time
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quotecraft.llm.chat import MARKERS, assemble, escape, format_conversations, read_back, read_conversations, unescape
+from quotecraft.llm.chat import (MARKERS, _conversations, assemble, escape, format_conversations, read_back, read_conversations,
+                                 unescape)
 from quotecraft.llm.jobs import document_languages
 from quotecraft.llm.langid import Model, fit, identify, train
 from quotecraft.llm.packing import pack
@@ -70,6 +72,20 @@ def test_conversations_of_odd_rows(spark):
     assert format_conversations(table.limit(0)).count() == 0
 
 
+def test_conversations_are_read_one_at_a_time():
+    taken = []
+
+    def batches():
+        for at in range(0, 12, 3):
+            taken.append(at)
+            rows = [{"conv_id": i // 4, "role": "user", "text": str(i)} for i in range(at, at + 3)]
+            yield pa.RecordBatch.from_pylist(rows)
+
+    read = _conversations(batches())
+    assert next(read) == (0, [("user", str(i)) for i in range(4)]) and taken == [0, 3]
+    assert [c for c, _ in read] == [1, 2] and taken == [0, 3, 6, 9]
+
+
 def test_languages_of_held_out_documents(spark, tables):
     root = os.path.join(tables, "sf0.01")
     truth = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang")
