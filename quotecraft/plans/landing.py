@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quotecraft import schemas
 from quotecraft.functions.time import utc_key
 from quotecraft.sources import landing, payloads
-from quotecraft.sources.sinks import append_raw, materialize, replace_partitions
+from quotecraft.sources.sinks import append_raw, materialize, replace_partitions, replace_table
 from quotecraft.sources.tables import file_provenance, new_run_dir, scan_table, table_exists
 
 # Stored FX snapshot rows keep the landing id so a later batch can tell which
@@ -28,6 +28,10 @@ FX_STORED = StructType([
     StructField("base", schemas.FX_SNAPSHOT["base"].dataType, True),
     StructField("snapshot", schemas.FX_SNAPSHOT["snapshot"].dataType, True),
 ])
+# A folder holds the snapshots of a day, and its files the rest of their keys.
+DAY_CHARS = len("yyyy-MM-dd")
+FX_FILES = StructType([*FX_STORED.fields, StructField("rest", StringType(), True)])
+READY = StructType([StructField("id", LongType(), True)])
 FX_COLUMNS = ["base", "snapshot", "timestamp", "rates", "create_at_bi"]
 
 
@@ -116,26 +120,55 @@ def ingest_gold_responses(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_GOLD).parquet(f"{out}/raw_gold")
 
 
+def _stored_snapshots(spark: SparkSession, target: str) -> DataFrame:
+    """Stored snapshots with their whole keys, and the ``folder`` value of the partition that holds each."""
+    rows = spark.read.schema(FX_FILES).parquet(target).withColumn("folder", F.col("snapshot"))
+    return rows.withColumn("snapshot", F.concat("folder", F.coalesce("rest", F.lit("")))).drop("rest")
+
+
+def _replace_folders(snapshots: DataFrame, target: str) -> None:
+    rest = F.substring("snapshot", F.length("folder") + 1, F.length("snapshot"))
+    laid = snapshots.withColumn("rest", rest).withColumn("snapshot", F.col("folder")).drop("folder")
+    # A folder holds at most one snapshot a second, so each fits one task.
+    replace_partitions(laid, target, ["base", "snapshot"], spread=True)
+
+
 def land_snapshots(spark: SparkSession, batch: DataFrame, target: str) -> None:
-    """Write FX snapshot candidates into a snapshot store partitioned by base and key.
+    """Write FX snapshot candidates into a snapshot store partitioned by base and the day of the key.
 
     The newest response of a key wins, whether it is in this batch or was
-    stored by an earlier one. Only keys that the batch wins are written, so
-    all other snapshots stay as they are, and a batch that was cut short
-    restores its keys when it runs again. Spark stages the new files and
-    replaces folders once every task has read the stored ids.
+    stored by an earlier one. Only folders in which the batch wins a key are
+    replaced, together with their other snapshots. Their new content is first
+    written beside the store: a landing that breaks off while folders are
+    replaced is finished by the next one. Stores with a folder per snapshot
+    stay valid, and their keys keep their folders.
     """
-    latest = landing.latest_per_snapshot(batch).select(*FX_STORED.fieldNames())
-    if table_exists(spark, target, FX_STORED):
-        stored = spark.read.schema(FX_STORED).parquet(target).select("base", "snapshot", "response_id").alias("stored")
-        kept = [F.col(f"stored.{c}") == F.col(f"new.{c}") for c in ("base", "snapshot")]
-        latest = latest.alias("new").join(stored, [*kept, F.col("stored.response_id") >= F.col("new.response_id")], "left_anti")
-    # One row per snapshot folder, so spreading the folders over all cores is safe.
-    replace_partitions(latest, target, ["base", "snapshot"], spread=True)
+    ready, content = f"{target}/_merge/ready", f"{target}/_merge/content"
+    won = landing.latest_per_snapshot(batch).select(*FX_STORED.fieldNames(), F.substring("snapshot", 1, DAY_CHARS).alias("folder"))
+    if table_exists(spark, ready, READY) and spark.read.schema(READY).parquet(ready).count():
+        _replace_folders(spark.read.schema(won.schema).parquet(content), target)
+        replace_table(spark.range(0), ready)
+    if not table_exists(spark, target, FX_FILES):
+        _replace_folders(won, target)
+        return
+    # An empty base is stored as a null partition value.
+    stored = _stored_snapshots(spark, target).withColumn("base", F.coalesce("base", F.lit("")))
+    before = stored.select("base", "snapshot", F.col("folder").alias("held_in"), F.col("response_id").alias("held_id"))
+    won = (won.join(before, ["base", "snapshot"], "left").where("held_id is null or held_id < response_id")
+           .withColumn("folder", F.coalesce("held_in", "folder")).drop("held_in", "held_id").persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        others = (stored.join(won.select("base", "folder").distinct(), ["base", "folder"], "left_semi")
+                  .join(won.select("base", "snapshot"), ["base", "snapshot"], "left_anti"))
+        replace_table(won.unionByName(others), content)
+    finally:
+        won.unpersist()
+    replace_table(spark.range(1), ready)
+    _replace_folders(spark.read.schema(won.schema).parquet(content), target)
+    replace_table(spark.range(0), ready)
 
 
 def read_fx_snapshots(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(FX_STORED).parquet(target).select(*FX_COLUMNS)
+    return _stored_snapshots(spark, target).select(*FX_COLUMNS)
 
 
 def land_fx_snapshots(spark: SparkSession, root: str) -> DataFrame:

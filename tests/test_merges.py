@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
+import pytest
 from compare import spark_rows
+
 from quotecraft.operators.hourly import SERIES_KEYS
 from quotecraft.plans.hourly_store import compact_hourly, read_store, upsert_hourly
 from quotecraft.plans.landing import FX_STORED, land_snapshots, read_fx_snapshots
@@ -70,3 +72,24 @@ def test_snapshot_merge_restores_lost_keys_and_keeps_newer_ones(spark, scratch_d
     spark.read.schema(FX_STORED).parquet(whole).where("snapshot != 'b'").write.partitionBy("base", "snapshot").parquet(cut)
     land_snapshots(spark, batch, cut)
     assert spark_rows(read_fx_snapshots(spark, cut)) == want
+
+
+def test_snapshots_of_a_day_share_a_folder_and_survive_a_broken_landing(spark, scratch_dir, monkeypatch):
+    store = os.path.join(scratch_dir, "store")
+    at = lambda second: f"2026-01-01_00-00-{second:02d}"
+    rates = lambda: {r.snapshot: r.rates["THB"] for r in read_fx_snapshots(spark, store).collect()}
+    land_snapshots(spark, snapshots(spark, *[(at(i), i, float(i)) for i in range(20)]), store)
+    assert len({os.path.dirname(f) for f in files(store) if "snapshot=" in f}) == 1
+    land_snapshots(spark, snapshots(spark, (at(3), 30, 0.5), (at(4), 1, 9.0), (at(20), 31, 20.0)), store)
+    want = {at(i): float(i) for i in range(21)} | {at(3): 0.5}
+    assert rates() == want
+
+    def broken(*_):
+        raise RuntimeError("made up for this test: the landing ends before it replaces folders")
+
+    with monkeypatch.context() as patch:
+        patch.setattr("quotecraft.plans.landing._replace_folders", broken)
+        with pytest.raises(RuntimeError):
+            land_snapshots(spark, snapshots(spark, (at(5), 40, 0.25)), store)
+    land_snapshots(spark, snapshots(spark, ("2026-01-02_00-00-00", 41, 1.0)), store)
+    assert rates() == want | {at(5): 0.25, "2026-01-02_00-00-00": 1.0}
