@@ -64,7 +64,7 @@ def stream_land_fx(spark: SparkSession, landing_dir: str, target: str, checkpoin
     """Land FX snapshots continuously; each micro-batch is merged into the snapshot store.
 
     The merge keeps the newest response of a key across batches and only
-    replaces partitions whose key is written, so replaying a batch after a
+    replaces the days in which a key is written, so replaying a batch after a
     restart leaves the store unchanged.
     """
     cands = landing.fx_snapshot_candidates(landed_stream(spark, landing_dir, pattern, max_files_per_trigger))

@@ -68,6 +68,8 @@ def test_stream_fx_snapshots_equal_batch(spark, tables, scratch_dir):
     want = spark_rows(landing.latest_per_snapshot(landing.fx_snapshot_candidates(landed))
                       .select("base", "snapshot", "timestamp", "rates", "create_at_bi"))
     assert got == want and sum(got.values()) > 0
+    folders = [d for d, _, _ in os.walk(f"{out}/store") if os.path.basename(d).startswith("snapshot=")]
+    assert len(folders) == len({(base, key[:10]) for base, key, *_ in got})
 
 
 def test_stream_hourly_max_equals_batch_for_any_arrival_order(spark, tables, scratch_dir):
