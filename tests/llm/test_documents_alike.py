@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from corpus_pipeline import one_of_each_group
 from quotecraft.llm import neardup
 from quotecraft.llm.components import components
 from quotecraft.llm.decontamination import contained_items
@@ -169,3 +170,5 @@ def test_no_join_gathers_a_table_of_the_corpus_on_the_driver(spark, monkeypatch)
     assert {r.class_id for r in found.collect()} == {0}
     plans.append(found._jdf.queryExecution().executedPlan().toString())
     assert sum("SortMergeJoin" in p for p in plans) > 5 and not any("BroadcastHashJoin" in p for p in plans)
+    kept_docs = one_of_each_group(spark, docs, "")
+    assert "BroadcastHashJoin" not in kept_docs._jdf.queryExecution().executedPlan().toString()
