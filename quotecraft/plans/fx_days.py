@@ -1,7 +1,7 @@
 """Exchange-rate snapshots stored by day, with an index.
 
-One poll gives one small snapshot, and a folder each makes both reading and
-merging slow. Here all snapshots of a day lie together, and a small index tells
+One poll gives one small snapshot. Here all snapshots of a day lie together, as
+in the plain snapshot store, and a small index tells
 which days there are, where they lie and what they hold. A merge opens and
 rewrites only the days of its batch. It writes them to new folders, followed by
 a new index, and then makes that index the current one; readers never see half
