@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 
@@ -10,7 +11,7 @@ from corpus_pipeline import one_of_each_group
 from quotecraft.llm import neardup
 from quotecraft.llm.components import components
 from quotecraft.llm.decontamination import contained_items
-from quotecraft.llm.neardup import aligned, near_duplicates
+from quotecraft.llm.neardup import aligned, edit_distance, near_duplicates
 from quotecraft.llm.storage import stored
 from quotecraft.llm.words import sequences
 
@@ -50,6 +51,29 @@ def test_banded_alignment_decides_as_the_full_table():
     assert 100 < sum(want) < 350 and aligned(pairs).tolist() == want
 
 
+def test_unlike_texts_of_the_same_words_are_told_apart_quickly():
+    rng = random.Random(12)
+    # Made-up texts that repeat one phrase: the same words nearly everywhere, in another order.
+    texts = [np.array([rng.randrange(3) for _ in range(800)], "uint64") for _ in range(13)]
+    pairs = [(a, b) for i, a in enumerate(texts) for b in texts[:i]]
+    start = time.process_time()
+    near = [bool(aligned([p])[0]) for p in pairs]
+    assert time.process_time() - start < 1.5
+    assert near == [edit_distance(*p) <= 160 for p in pairs]
+    for _ in range(300):
+        a, b = ([rng.randrange(4) for _ in range(rng.randrange(90))] for _ in range(2))
+        assert edit_distance(np.array(a, "uint64"), np.array(b, "uint64")) == distance(a, b)
+
+
+def test_finished_components_are_not_worked_out_again(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr("quotecraft.llm.components.stored", lambda df, label: (written.append(label), stored(df, label))[1])
+    found = components(spark.createDataFrame([(i, i + 1) for i in range(6)], "a long, b long"))
+    written.clear()
+    again = components(found.toDF("a", "b"))
+    assert len(written) == 1 and sorted(again.collect()) == sorted(found.collect()) == [(i, 0) for i in range(1, 7)]
+
+
 def test_components(spark):
     rng = random.Random(2)
     links = [(rng.randrange(400), rng.randrange(400)) for _ in range(260)] + [(i, i + 1) for i in range(500, 540)]
